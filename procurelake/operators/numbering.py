@@ -74,24 +74,25 @@ def top_n_within_groups(df: DataFrame, group_cols, order_cols, n: int, salt_cols
         .filter(F.col(rank_col) <= n)
 
 
-def running_count(df: DataFrame, group_cols, order_col: str, flag: Column, out_col: str,
+def running_count(df: DataFrame, group_cols, order_cols, flag: Column, out_col: str,
                   bucket_width: int = 4096, inclusive: bool = False) -> DataFrame:
     """Count of flagged rows before each row (or up to and including it) in group order.
 
-    ``order_col`` is an integer column without ties inside a group.  Rows are
-    range-bucketed on it, so a hot group is counted range by range in parallel
-    and the ranges are prefixed from a small per-bucket table.
+    The first of ``order_cols`` is an integer column.  Rows are range-bucketed
+    on it, so a hot group is counted range by range in parallel and the ranges
+    are prefixed from a small per-bucket table.
     """
     group_cols = list(group_cols)
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     tagged = df.withColumn("_flag", F.when(flag, 1).otherwise(0)) \
-        .withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+        .withColumn("_bucket", F.floor(F.col(order_cols[0]) / F.lit(bucket_width)))
     per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.sum("_flag").alias("_bn"))
     w_off = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_bn").over(w_off), F.lit(0))) \
         .drop("_bn")
     frame_end = 0 if inclusive else -1
-    w_local = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(
+    w_local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, frame_end)
     local = tagged.withColumn("_local", F.coalesce(F.sum("_flag").over(w_local), F.lit(0)))
     joined = _join_offsets(local, offsets, group_cols + ["_bucket"])
