@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from procurelake.sources.store import read_table
 
-BANDS = 20
-ROWS_PER_BAND = 6
+BANDS = 16
+ROWS_PER_BAND = 5
 MIN_SIMILARITY = 0.9
 
 
@@ -22,10 +22,14 @@ def title_words(title: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: F.length(w) > 1))
 
 
-def minhash_bands(words: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:
-    """One hash per band of a MinHash signature (``bands * rows`` seeded hashes)."""
-    sig = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                      lambda i: F.array_min(F.transform(words, lambda w: F.xxhash64(w, i))))
+def minhash_signature(words: Column, size: int = BANDS * ROWS_PER_BAND) -> Column:
+    """MinHash signature: for each of ``size`` seeded hashes, the smallest over the words."""
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                       lambda i: F.array_min(F.transform(words, lambda w: F.xxhash64(w, i))))
+
+
+def minhash_bands(sig: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:
+    """One hash per band of rows consecutive signature entries (``sig`` must be a column)."""
     return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                        lambda b: F.xxhash64(F.slice(sig, b * rows + 1, rows)))
 
@@ -36,16 +40,17 @@ def cross_source_duplicates(tender: DataFrame, min_similarity: float = MIN_SIMIL
     near-identical titles, with their exact Jaccard similarity.
 
     Candidate pairs come from locality-sensitive hashing: two titles share a band
-    with probability 1 - (1 - s^rows)^bands, above 0.9999 for s >= 0.9, so no
+    with probability 1 - (1 - s^rows)^bands, about 0.999999 for s >= 0.9, so no
     block ever has to compare all its members; candidates are then scored exactly.
     """
     base = tender.filter(F.col("notice_deadline").isNotNull() & F.col("performance_country").isNotNull()
                          & F.col("script_name").isNotNull()) \
         .select("posting_id", "script_name", F.to_date("notice_deadline").alias("day"), "performance_country",
                 title_words(F.col("notice_title")).alias("words")) \
-        .filter(F.size("words") > 0)
+        .filter(F.size("words") > 0) \
+        .withColumn("sig", minhash_signature(F.col("words"), bands * rows))
     banded = base.select("posting_id", "script_name", "day", "performance_country", "words",
-                         F.posexplode(minhash_bands(F.col("words"), bands, rows)).alias("band", "bucket"))
+                         F.posexplode(minhash_bands(F.col("sig"), bands, rows)).alias("band", "bucket"))
     a = banded.alias("a")
     b = banded.alias("b")
     pairs = a.join(b, (F.col("a.day") == F.col("b.day")) & (F.col("a.performance_country") == F.col("b.performance_country"))
