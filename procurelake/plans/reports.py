@@ -381,3 +381,32 @@ def changed_sources_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_type_defaults_job(spark: SparkSession, root: str) -> DataFrame:
     return fill_type_defaults(_t(spark, root, "tender").select(*FILL_COLUMNS))
+
+
+def source_volume_trend(tender: DataFrame) -> DataFrame:
+    """Notices per source and ISO week of publication, with the change from the source's previous week.
+
+    Groups are (source, week) after aggregation, so the lag window sees at most
+    one row per week of a source, however many notices the source has.
+    """
+    from pyspark.sql import Window
+
+    weekly = (tender.filter(F.col("publish_date").isNotNull())
+              .groupBy("script_name", F.to_date(F.date_trunc("week", F.col("publish_date").cast("timestamp")))
+                       .alias("week"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("script_name").orderBy("week")
+    prev = F.lag("n").over(w)
+    return weekly.select("script_name", "week", "n", prev.alias("prev_n"), (F.col("n") - prev).alias("change"))
+
+
+SOURCE_VOLUME_TREND_SQL = """
+WITH w AS (SELECT script_name, CAST(date_trunc('week', publish_date) AS DATE) AS week, count(*) AS n
+           FROM tender WHERE publish_date IS NOT NULL GROUP BY 1, 2)
+SELECT script_name, week, n, lag(n) OVER (PARTITION BY script_name ORDER BY week) AS prev_n,
+       n - lag(n) OVER (PARTITION BY script_name ORDER BY week) AS change FROM w
+"""
+
+
+def source_volume_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return source_volume_trend(_t(spark, root, "tender"))
