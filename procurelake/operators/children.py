@@ -45,7 +45,8 @@ def nest(child: DataFrame, key_cols, fields: dict, order_cols=("pos",), alias: s
     is the same however the rows were partitioned.
     """
     key_cols = list(key_cols)
-    order_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)])
+    order_struct = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}")
+                              for i, c in enumerate(order_cols)])
     element = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k)
                          for k, v in fields.items()])
     grouped = child.groupBy(*key_cols).agg(

@@ -211,7 +211,8 @@ c AS (SELECT source, run_day, count(*) AS total,
         count(*) FILTER (WHERE nt = 10) AS prj,
         count(*) FILTER (WHERE nt IS NULL OR nt NOT IN (2, 3, 4, 5, 6, 7, 8, 9, 10)) AS other
       FROM b GROUP BY ALL)
-SELECT files.source, files.run_day, n_files, coalesce(total, 0), coalesce(spn, 0), coalesce(rei, 0),
-       coalesce(ca, 0), coalesce(pp, 0), coalesce(prj, 0), coalesce(other, 0)
+SELECT files.source, files.run_day, n_files, coalesce(total, 0) AS total, coalesce(spn, 0) AS spn,
+       coalesce(rei, 0) AS rei, coalesce(ca, 0) AS ca, coalesce(pp, 0) AS pp, coalesce(prj, 0) AS prj,
+       coalesce(other, 0) AS other
 FROM files LEFT JOIN c ON c.source IS NOT DISTINCT FROM files.source AND c.run_day IS NOT DISTINCT FROM files.run_day
 """

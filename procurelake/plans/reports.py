@@ -301,11 +301,14 @@ GROUP BY script_name
 """
 
 FILL_TYPE_DEFAULTS_SQL = """
-SELECT posting_id, coalesce(notice_type, 0), coalesce(procurement_method, 0), coalesce(creator_id, 0),
-  coalesce(est_amount, 0.0), coalesce(netbudgetlc, 0.0), coalesce(grossbudgetlc, 0.0),
-  coalesce(netbudgeteuro, 0.0), coalesce(grossbudgeteuro, 0.0), coalesce(vat, 0.0), coalesce(document_cost, 0.0),
-  coalesce(is_published, false), coalesce(is_lot_default, false), coalesce(is_publish_assumed, false),
-  coalesce(is_deadline_assumed, false), coalesce(tender_is_canceled, false)
+SELECT posting_id, coalesce(notice_type, 0) AS notice_type, coalesce(procurement_method, 0) AS procurement_method,
+  coalesce(creator_id, 0) AS creator_id, coalesce(est_amount, 0.0) AS est_amount,
+  coalesce(netbudgetlc, 0.0) AS netbudgetlc, coalesce(grossbudgetlc, 0.0) AS grossbudgetlc,
+  coalesce(netbudgeteuro, 0.0) AS netbudgeteuro, coalesce(grossbudgeteuro, 0.0) AS grossbudgeteuro,
+  coalesce(vat, 0.0) AS vat, coalesce(document_cost, 0.0) AS document_cost,
+  coalesce(is_published, false) AS is_published, coalesce(is_lot_default, false) AS is_lot_default,
+  coalesce(is_publish_assumed, false) AS is_publish_assumed, coalesce(is_deadline_assumed, false) AS is_deadline_assumed,
+  coalesce(tender_is_canceled, false) AS tender_is_canceled
 FROM tender
 """
 
