@@ -86,9 +86,10 @@ def xml_feed(tender, customers, lots, awards, cpvs, attachments, since=XML_SINCE
         F.col("_method_label").alias("method_label"),
         F.coalesce("n_cpvs", F.lit(0)).cast("bigint").alias("n_cpvs"),
         F.coalesce("n_lots", F.lit(0)).cast("bigint").alias("n_lots"),
-        F.to_xml(body, {"rowTag": "notice", "nullValue": ""}).alias("document"),
-        F.lit(False).alias("_has_lots"))
-    batched = assign_batches(out, batch_size)
+        F.to_xml(body, {"rowTag": "notice", "nullValue": ""}).alias("document"))
+    keys = picked.select("posting_id", "script_name", F.lit(False).alias("_has_lots"))
+    numbered = assign_batches(keys, batch_size).select("posting_id", "batch_no")
+    batched = out.join(numbered, "posting_id")
     return batched.select("posting_id", "script_name", "type_label", "method_label", "n_cpvs", "n_lots",
                           "batch_no", "document")
 
