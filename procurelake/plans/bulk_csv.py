@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Columns of the opportunity dump used by the job.
@@ -34,7 +34,7 @@ def read_bulk_csv(spark: SparkSession, path: str, encoding: str = "windows-1252"
     lines = spark.read.option("encoding", encoding).text(path).select(
         F.col("_metadata.file_path").alias("_f"), "value", F.monotonically_increasing_id().alias("_n"))
     numbered = lines.withColumn("_line", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("_f").orderBy("_n")))
+        Window.partitionBy("_f").orderBy("_n")))
     body = numbered.filter(F.col("_line") > skip_lines + 1)
     schema = ", ".join(f"`{c}` string" for c in BULK_COLUMNS)
     return body.select(F.from_csv("value", schema).alias("r")).select("r.*")
