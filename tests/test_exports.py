@@ -2,6 +2,7 @@ import json
 import xml.etree.ElementTree as ET
 
 import pytest
+from pyspark.sql import functions as F
 
 from procurelake.plans import exports
 from tests.conftest import assert_same, data_dir, duck_rows
@@ -31,7 +32,7 @@ def test_summary_keeps_labels_of_missing_values(spark):
     df = spark.createDataFrame([(1, None, "T1")], "posting_id bigint, notice_title string, notice_no string")
     for _, c in exports.SUMMARY_FIELDS:
         if c not in df.columns and not c.startswith("_"):
-            df = df.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("string"))
+            df = df.withColumn(c, F.lit(None).cast("string"))
     df = df.withColumn("notice_type", df.posting_id).withColumn("procurement_method", df.posting_id)
     text = exports.render_summary(df).first().summary
     assert "Title: \n" in text and "Notice number: T1\n" in text
