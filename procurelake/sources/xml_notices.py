@@ -1,8 +1,8 @@
 """XML notice files: reading, namespace stripping and element extraction.
 
-Notices arrive as one XML document per file.  Prefixes and namespace
-declarations are stripped first, so plain XPath and ``from_xml`` schemas apply
-whatever prefixes a publisher uses.  Repeated elements (lots, tenders,
+Notices arrive as one XML document per file.  Element prefixes are stripped
+first, so plain XPath and ``from_xml`` schemas apply whatever prefixes a
+publisher uses.  Repeated elements (lots, tenders,
 parties) are cut out as fragments wherever they sit in the tree and parsed
 with their own schema, which keeps the search depth-independent.
 """
@@ -20,10 +20,12 @@ def read_xml_notices(spark: SparkSession, path: str) -> DataFrame:
 
 
 def strip_namespaces(xml: Column) -> Column:
-    """XML text without namespace declarations and without tag or attribute prefixes."""
-    no_decl = F.regexp_replace(xml, r"\s+xmlns(:[A-Za-z0-9_.-]+)?\s*=\s*\"[^\"]*\"", "")
-    no_tag_prefix = F.regexp_replace(no_decl, r"<(/?)[A-Za-z0-9_.-]+:", "<$1")
-    return F.regexp_replace(no_tag_prefix, r"(\s)[A-Za-z0-9_.-]+:([A-Za-z0-9_.-]+\s*=)", "$1$2")
+    """XML text with element prefixes removed (``<cbc:Name>`` becomes ``<Name>``).
+
+    Declarations and prefixed attributes may stay: Spark's XML reader does not
+    resolve namespaces, and the jobs read no prefixed attribute.
+    """
+    return F.regexp_replace(xml, r"<(/?)[A-Za-z0-9_.-]+:", "<$1")
 
 
 def text_at(xml: Column, path: str) -> Column:
