@@ -98,3 +98,26 @@ def running_count(df: DataFrame, group_cols, order_cols, flag: Column, out_col:
     joined = _join_offsets(local, offsets, group_cols + ["_bucket"])
     out = joined.withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
     return out.drop("_flag", "_bucket", "_local", "_offset")
+
+
+def previous_in_order(df: DataFrame, key_cols, ts_col: str, tie_col: str, out_col: str,
+                      bucket_seconds: int = 3600) -> DataFrame:
+    """Adds ``out_col``: the ``ts_col`` of the row just before each row of its key, ordered by
+    (``ts_col``, ``tie_col``); null for a key's first row.
+
+    Rows are range-bucketed by time, so a key holding a third of all rows is
+    ordered bucket by bucket in parallel; a bucket's first row takes the last
+    row of the key's previous non-empty bucket from a small per-bucket table.
+    """
+    key_cols = list(key_cols)
+    tagged = df.withColumn("_tb", F.floor(F.unix_seconds(F.col(ts_col).cast("timestamp")) / F.lit(bucket_seconds)))
+    w_local = Window.partitionBy(*key_cols, "_tb").orderBy(ts_col, tie_col)
+    local = tagged.withColumn("_prev_local", F.lag(ts_col).over(w_local)) \
+        .withColumn("_is_first", F.row_number().over(w_local) == 1)
+    last = tagged.groupBy(*key_cols, "_tb").agg(F.max(F.struct(F.col(ts_col).alias("t"), F.col(tie_col).alias("k")))
+                                                .alias("_last"))
+    w_b = Window.partitionBy(*key_cols).orderBy("_tb")
+    prev_bucket = last.withColumn("_prev_bucket", F.lag("_last.t").over(w_b)).drop("_last")
+    joined = _join_offsets(local, prev_bucket, key_cols + ["_tb"])
+    out = joined.withColumn(out_col, F.when(F.col("_is_first"), F.col("_prev_bucket")).otherwise(F.col("_prev_local")))
+    return out.drop("_tb", "_prev_local", "_is_first", "_prev_bucket")

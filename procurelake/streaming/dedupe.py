@@ -10,13 +10,12 @@ key once the horizon has gone by.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from procurelake.operators.numbering import previous_in_order
 from procurelake.sources.store import read_table
 
 HORIZON_DAYS = 7
@@ -25,11 +24,13 @@ OUT = ["script_name", "crawled_at", "position", "notice_no"]
 
 
 def dedupe_batch(listing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Batch form: keep a row unless its nearest earlier sighting lies within the horizon."""
-    numbered = listing.filter(F.col("notice_no").isNotNull())
-    w = Window.partitionBy(*KEY).orderBy("crawled_at", "position")
-    prev = F.lag("crawled_at").over(w)
-    kept = numbered.withColumn("_prev", prev).filter(
+    """Batch form: keep a row unless its nearest earlier sighting lies within the horizon.
+
+    The nearest earlier sighting comes from ``previous_in_order``, which orders a
+    hot (source, number) key in time buckets rather than in one task.
+    """
+    numbered = listing.filter(F.col("notice_no").isNotNull()).select(*OUT)
+    kept = previous_in_order(numbered, KEY, "crawled_at", "position", "_prev").filter(
         F.col("_prev").isNull()
         | (F.col("_prev") < F.timestamp_add("DAY", F.lit(-horizon_days), F.col("crawled_at"))))
     return kept.select(*OUT).unionByName(listing.filter(F.col("notice_no").isNull()).select(*OUT))

@@ -1,13 +1,16 @@
 import datetime as dt
 import os
 
+import pytest
+
 from procurelake.streaming import dedupe, intake
 from procurelake.plans.intake import intake_notices
 from tests.conftest import assert_same, data_dir, duck_rows
 
 
-def test_dedupe_batch_matches_sql(spark):
-    root = data_dir("odd")
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_dedupe_batch_matches_sql(spark, folder):
+    root = data_dir(folder)
     assert_same(dedupe.dedupe_stream_job(spark, root), duck_rows(root, dedupe.DEDUPE_STREAM_SQL))
 
 
