@@ -18,7 +18,7 @@ from procurelake.functions.rules import (alternation, any_keyword, collect_rules
                                          value_of)
 from procurelake.functions.text import clean_body
 from procurelake.operators.numbering import running_count, top_n_within_groups
-from procurelake.sources.crosswalks import load_crosswalks, lookup, rules
+from procurelake.sources.crosswalks import cached_crosswalks, lookup, rules
 from procurelake.sources.store import read_table
 
 ROW_KEY = ["script_name", "crawled_at", "position"]
@@ -36,7 +36,7 @@ TIME_SUFFIX = r"(?:\s+([0-9]{1,2}):([0-9]{2})(?:\s*([AaPp][Mm]))?)?"
 
 
 def _cw(spark, root):
-    return load_crosswalks(read_table(spark, root, "crosswalks"))
+    return cached_crosswalks(spark, root)
 
 
 def _per_source(listing: DataFrame, table: DataFrame, file_name: str, alias: str) -> DataFrame:

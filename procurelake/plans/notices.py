@@ -13,7 +13,7 @@ from procurelake.functions.codes import (feed_document_type, health_bucket, meth
                                          tender_id, xml_type_label)
 from procurelake.functions.text import clean_body
 from procurelake.operators.children import first_buyer, ordered_codes
-from procurelake.sources.crosswalks import load_crosswalks, lookup
+from procurelake.sources.crosswalks import cached_crosswalks, lookup
 from procurelake.sources.store import read_table
 
 
@@ -331,7 +331,7 @@ def map_codes(tender: DataFrame, customers: DataFrame, crosswalk_table: DataFram
 
 
 def _crosswalks(spark, root):
-    return load_crosswalks(read_table(spark, root, "crosswalks"))
+    return cached_crosswalks(spark, root)
 
 
 def recode_notice_types_job(spark: SparkSession, root: str) -> DataFrame:

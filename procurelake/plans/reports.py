@@ -9,7 +9,7 @@ from procurelake.functions.codes import not_deleted
 from procurelake.operators.quantiles import exact_percentiles
 from procurelake.operators.windowing import on_day, ts
 from procurelake.plans.client_feed import changed_notices, changed_sources, fill_type_defaults
-from procurelake.sources.crosswalks import load_crosswalks, lookup
+from procurelake.sources.crosswalks import cached_crosswalks, lookup
 from procurelake.sources.store import read_table
 
 DEFAULT_DAY = "2024-03-05"
@@ -323,7 +323,7 @@ def _t(spark, root, name):
 
 
 def _cw(spark, root):
-    return load_crosswalks(read_table(spark, root, "crosswalks"))
+    return cached_crosswalks(spark, root)
 
 
 def source_report_job(spark: SparkSession, root: str) -> DataFrame:

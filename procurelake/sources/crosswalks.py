@@ -47,6 +47,13 @@ def load_crosswalks_job(spark: SparkSession, root: str) -> DataFrame:
     return load_crosswalks(read_table(spark, root, "crosswalks"))
 
 
+def cached_crosswalks(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned lookup table, cached: jobs read it several times (rule compiles and
+    per-source joins) and it has a fixed, small size.  A lost cached block is
+    recomputed from the source table."""
+    return load_crosswalks_job(spark, root).cache()
+
+
 def lookup(spark_or_lookups, file_name: str, root: str | None = None,
            case_blind: bool = False) -> DataFrame:
     """One-to-one lookup ``(key, value)`` of a file: first part of each key's first line.
