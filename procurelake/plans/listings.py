@@ -60,7 +60,7 @@ def _assemble(y: Column, m: Column, d: Column, hh: Column, mi: Column, ampm: Col
 
 def _date_pattern(fmt: Column, months: dict) -> Column:
     """The regular expression of the source's format; groups 1-3 hold the date parts."""
-    local = (r"(?i)(?<![0-9])([0-9]{1,2})(?:er)?\.?\s+(?:de\s+)?(" + alternation(months.keys())
+    local = (r"(?iu)(?<![0-9])([0-9]{1,2})(?:er)?\.?\s+(?:de\s+)?(" + alternation(months.keys())
              + r")\s+(?:de\s+)?([0-9]{4})(?![0-9])" + TIME_SUFFIX)
     pattern = F.when(fmt.startswith("local:"), F.lit(local))
     for name, (regex, _) in NUMERIC_DATE_FORMATS.items():
@@ -148,7 +148,7 @@ def unit_table(crosswalk_table: DataFrame) -> dict:
 def scale_amounts(parsed: DataFrame, crosswalk_table: DataFrame) -> DataFrame:
     """Multiplier of the unit word right after the number, and the scaled amount."""
     units = unit_table(crosswalk_table)
-    pattern = r"(?i)" + NUMBER_RUN + r"\s*(" + alternation(units.keys()) + ")?"
+    pattern = r"(?iu)" + NUMBER_RUN + r"\s*(" + alternation(units.keys()) + ")?"
     unit = F.lower(F.regexp_extract(F.col("amount_text"), pattern, 1))
     mult = F.coalesce(value_of(unit, {k: str(v) for k, v in units.items()}).cast("double"), F.lit(1.0))
     return parsed.withColumn("multiplier", mult).withColumn("est_amount", F.col("amount") * mult)

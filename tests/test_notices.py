@@ -27,3 +27,15 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same(job(spark, root), duck_rows(root, sql))
+
+
+def test_default_lots_written_once(spark, tmp_path):
+    root = data_dir("odd")
+    t, l, c = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("tender", "lot_details", "notice_cpv_mapping"))
+    out = str(tmp_path / "snap")
+    notices.write_default_lots(t, l, c, out)
+    t2, l2 = spark.read.parquet(f"{out}/tender.parquet"), spark.read.parquet(f"{out}/lot_details.parquet")
+    assert t2.count() == t.count()
+    missing = t.join(l.select("posting_id"), "posting_id", "left_anti").count()
+    assert l2.count() == l.count() + missing
+    assert notices.add_default_lots(t2, l2, c).count() == 0
