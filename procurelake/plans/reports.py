@@ -413,3 +413,37 @@ SELECT script_name, week, n, lag(n) OVER (PARTITION BY script_name ORDER BY week
 
 def source_volume_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return source_volume_trend(_t(spark, root, "tender"))
+
+
+OUTLIER_RATIO = 3.0
+
+
+def award_value_outliers(tender: DataFrame, lots: DataFrame, awards: DataFrame,
+                         ratio: float = OUTLIER_RATIO) -> DataFrame:
+    """Award rows whose value exceeds ``ratio`` times their lot's gross budget, with the source.
+
+    A lot id repeated inside a notice takes its largest budget, so each award
+    row appears once; lots without a positive budget are not judged.
+    """
+    budgets = lots.filter(F.col("lot_grossbudget") > 0).groupBy("posting_id", "lot_id") \
+        .agg(F.max("lot_grossbudget").alias("lot_budget"))
+    judged = awards.filter(F.col("grossawardvaluelc").isNotNull()).join(budgets, ["posting_id", "lot_id"])
+    flagged = judged.withColumn("value_ratio", F.col("grossawardvaluelc") / F.col("lot_budget")) \
+        .filter(F.col("value_ratio") > ratio)
+    return flagged.join(tender.select("posting_id", "script_name"), "posting_id", "left").select(
+        "posting_id", "script_name", "lot_id", "id", "bidder_name", "grossawardvaluelc", "lot_budget", "value_ratio")
+
+
+AWARD_VALUE_OUTLIERS_SQL = """
+WITH b AS (SELECT posting_id, lot_id, max(lot_grossbudget) AS lot_budget FROM lot_details
+           WHERE lot_grossbudget > 0 GROUP BY 1, 2)
+SELECT a.posting_id, t.script_name, a.lot_id, a.id, a.bidder_name, a.grossawardvaluelc, b.lot_budget,
+       a.grossawardvaluelc / b.lot_budget AS value_ratio
+FROM award_details a JOIN b ON a.posting_id = b.posting_id AND a.lot_id = b.lot_id
+LEFT JOIN tender t ON t.posting_id = a.posting_id
+WHERE a.grossawardvaluelc IS NOT NULL AND a.grossawardvaluelc / b.lot_budget > 3
+"""
+
+
+def award_value_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return award_value_outliers(_t(spark, root, "tender"), _t(spark, root, "lot_details"), _t(spark, root, "award_details"))

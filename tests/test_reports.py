@@ -18,6 +18,7 @@ CASES = [
     (reports.changed_sources_job, reports.CHANGED_SOURCES_SQL),
     (reports.fill_type_defaults_job, reports.FILL_TYPE_DEFAULTS_SQL),
     (reports.source_volume_trend_job, reports.SOURCE_VOLUME_TREND_SQL),
+    (reports.award_value_outliers_job, reports.AWARD_VALUE_OUTLIERS_SQL),
 ]
 
 
