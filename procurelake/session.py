@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Child tables semi-joined to a filtered notice set get a runtime bloom filter
+    # before their shuffle, so an export window does not shuffle whole child tables.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.legacy.javaCharsets": "true",
 }
 
