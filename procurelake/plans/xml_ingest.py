@@ -1,8 +1,9 @@
 """XML notices (eForms and the older dialect) to the notice model.
 
-Each document is one row; its repeated parts (lots, criteria, tenders,
-tendering parties, companies) are cut out as fragments and exploded into rows,
-so the work spreads over documents and nothing is collected across them.
+Each document is one row, parsed once with ``from_xml`` against the standard
+element paths; its repeated parts (lots, criteria, tenders, tendering parties,
+companies) are exploded into rows, so the work spreads over documents and
+nothing is collected across them.
 Winners are resolved by equi-joins on (document, id) - lot to tender to
 tendering party to company - never by substring matching.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelake.sources.xml_notices import fragments, strip_namespaces, text_at, texts_at
+from procurelake.sources.xml_notices import strip_namespaces
 
 # eForms notice subtype codes grouped as in the feed: amendments, awards and planning
 # notices; every other subtype is a call for tenders.
@@ -81,11 +82,6 @@ def _is_price(title: Column) -> Column:
     return cond
 
 
-def _exploded(docs: DataFrame, tag: str, alias: str = "frag") -> DataFrame:
-    return docs.select("doc_id", F.posexplode(fragments(F.col("xml"), tag)).alias("_i", alias)) \
-        .withColumn("_i", F.col("_i") + 1)
-
-
 def _well_formed(xml: Column) -> Column:
     parsed = F.from_xml(xml, "_corrupt_record string", {"mode": "PERMISSIVE"})
     return xml.isNotNull() & parsed["_corrupt_record"].isNull()

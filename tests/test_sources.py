@@ -35,3 +35,16 @@ def test_crosswalk_files_round_trip(spark, tmp_path):
     back = load_crosswalks(read_crosswalk_files(spark, str(tmp_path)))
     want = load_crosswalks(spark.read.parquet(root + "/crosswalks.parquet"))
     assert sorted(back.collect()) == sorted(want.collect())
+
+
+def test_xml_helpers_search_any_depth(spark):
+    from pyspark.sql import functions as F
+
+    from procurelake.sources.xml_notices import parse_fragments, strip_namespaces, text_at, texts_at
+    # Made-up notice with lots at two depths and a prefixed root.
+    xml = ("<n:Notice xmlns:n='u'><n:Lots><n:Lot><n:ID>1</n:ID></n:Lot></n:Lots>"
+           "<n:Annex><n:Deep><n:Lot><n:ID>2</n:ID></n:Lot></n:Deep></n:Annex><n:Title> T </n:Title></n:Notice>")
+    df = spark.createDataFrame([(xml,)], "x string").select(strip_namespaces(F.col("x")).alias("x"))
+    r = df.select(parse_fragments(F.col("x"), "Lot", "ID string").alias("lots"), text_at(F.col("x"), "//Title").alias("t"),
+                  texts_at(F.col("x"), "//Lot/ID/text()").alias("ids")).first()
+    assert [l.ID for l in r.lots] == ["1", "2"] and r.t == "T" and list(r.ids) == ["1", "2"]
