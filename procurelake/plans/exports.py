@@ -57,7 +57,7 @@ def xml_feed(tender, customers, lots, awards, cpvs, attachments, since=XML_SINCE
     cpv_counts = child_count(all_codes, alias="n_cpvs")
     award_arrays = nest(awards, ["posting_id", "lot_id"], {
         "bidder": "bidder_name", "country": "bidder_country", "value": "grossawardvaluelc",
-        "currency_value_euro": "grossawardvalueeuro"}, order_cols=("id",), alias="awards")
+        "value_euro": "grossawardvalueeuro"}, order_cols=("id",), alias="awards")
     lot_rows = lots.join(award_arrays, ["posting_id", "lot_id"], "left")
     lot_arrays = nest(lot_rows, ["posting_id"], {
         "number": "lot_number", "title": "lot_title", "description": "lot_description",

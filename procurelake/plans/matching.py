@@ -77,14 +77,16 @@ def cpv_from_title(tender: DataFrame, cpvs: DataFrame, holdout_mod: int = 5) ->
     """Multinomial naive Bayes over hashed title words; predicts every titled notice.
 
     Training notices are the labelled ones whose posting_id is not divisible by
-    ``holdout_mod``; the rest are held out for measuring accuracy.
+    ``holdout_mod``; the rest are held out for measuring accuracy.  Training is
+    one distributed aggregate per label; the model holds labels x 2^16 weights
+    whatever the data size.
     """
     titled = tender.filter(F.col("notice_title").isNotNull()).select("posting_id", "notice_title")
     labelled = titled.join(cpv_labels(cpvs), "posting_id", "left")
     train = labelled.filter(F.col("label").isNotNull() & (F.col("posting_id") % holdout_mod != 0))
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
     tokens = RegexTokenizer(inputCol="notice_title", outputCol="tokens", pattern=r"[^\p{L}]+", minTokenLength=2)
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16)
     nb = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=1.0)
     model = Pipeline(stages=[indexer, tokens, tf, nb]).fit(train)
     labels = model.stages[0].labels
