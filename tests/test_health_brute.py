@@ -36,7 +36,7 @@ def _bucket(el):
     return BUCKETS.get(t, "other") if isinstance(t, int) and not isinstance(t, bool) else "other"
 
 
-@pytest.mark.parametrize("folder,day", [("sf0.1", "2024-03-03"), ("odd", "2024-03-05")])
+@pytest.mark.parametrize("folder,day", [("sf0.1", "2024-02-03"), ("sf0.1", "2024-03-03"), ("odd", "2024-05-20"), ("odd", "2024-01-18")])
 def test_run_health(spark, folder, day):
     root = data_dir(folder)
     d = dt.date.fromisoformat(day)
