@@ -136,12 +136,12 @@ def run_health(registry: DataFrame, lines: DataFrame, inbox: DataFrame, day=DEFA
     logs = log_summaries(day_lines).withColumn(
         "_code", F.expr(f"substring(file_name, 1, length(file_name) - {len(log_suffix)})"))
     day_inbox = inbox.filter(F.col("file_name").contains(inbox_tag))
-    files = day_inbox.select("file_name")
+    # The source of a day file is the name before "_<day>_"; matching on it is an equi-join.
+    files = day_inbox.select("file_name", F.regexp_extract(
+        "file_name", "^(.*)" + inbox_tag.replace("-", "\\-"), 1).alias("internal_code"))
     items = elements(parse_inbox(day_inbox)).select(
         "file_name", health_bucket(integer_value("el", "notice_type")).alias("bucket"))
-    # Files are matched to a source by the exact name prefix "<code>_<day>_".
-    src_files = sources.select("internal_code").join(
-        files, F.col("file_name").startswith(F.concat(F.col("internal_code"), F.lit(inbox_tag))))
+    src_files = sources.select("internal_code").distinct().join(files, "internal_code")
     file_lists = src_files.groupBy("internal_code").agg(F.sort_array(F.collect_list("file_name")).alias("json_files"))
     counts = (src_files.join(items, "file_name").groupBy("internal_code")
               .agg(F.count(F.lit(1)).alias("total"), *_bucket_counts()))
