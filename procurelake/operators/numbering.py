@@ -121,3 +121,30 @@ def previous_in_order(df: DataFrame, key_cols, ts_col: str, tie_col: str, out_co
     joined = _join_offsets(local, prev_bucket, key_cols + ["_tb"])
     out = joined.withColumn(out_col, F.when(F.col("_is_first"), F.col("_prev_bucket")).otherwise(F.col("_prev_local")))
     return out.drop("_tb", "_prev_local", "_is_first", "_prev_bucket")
+
+
+def running_counts(df: DataFrame, group_cols, order_cols, flags: dict, bucket_width: int = 4096,
+                   inclusive: bool = True) -> DataFrame:
+    """Several running counts in one pass: ``{out_col: flag}``, each as in ``running_count``."""
+    group_cols = list(group_cols)
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    names = list(flags)
+    tagged = df.withColumn("_bucket", F.floor(F.col(order_cols[0]) / F.lit(bucket_width)))
+    for i, n in enumerate(names):
+        tagged = tagged.withColumn(f"_f{i}", F.when(flags[n], 1).otherwise(0))
+    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(*[F.sum(f"_f{i}").alias(f"_b{i}")
+                                                              for i in range(len(names))])
+    w_off = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group_cols, "_bucket", *[F.coalesce(F.sum(f"_b{i}").over(w_off), F.lit(0))
+                                                          .alias(f"_o{i}") for i in range(len(names))])
+    frame_end = 0 if inclusive else -1
+    w_local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, frame_end)
+    local = tagged
+    for i in range(len(names)):
+        local = local.withColumn(f"_l{i}", F.coalesce(F.sum(f"_f{i}").over(w_local), F.lit(0)))
+    joined = _join_offsets(local, offsets, group_cols + ["_bucket"])
+    for i, n in enumerate(names):
+        joined = joined.withColumn(n, (F.col(f"_o{i}") + F.col(f"_l{i}")).cast("bigint"))
+    drop = ["_bucket"] + [f"_{p}{i}" for p in "flo" for i in range(len(names))]
+    return joined.drop(*drop)

@@ -17,7 +17,7 @@ from procurelake.functions.parsing import first_number, quantity_unit
 from procurelake.functions.rules import (alternation, any_keyword, collect_rules, first_keyword,
                                          value_of)
 from procurelake.functions.text import clean_body
-from procurelake.operators.numbering import running_count, top_n_within_groups
+from procurelake.operators.numbering import running_counts, top_n_within_groups
 from procurelake.sources.crosswalks import cached_crosswalks, lookup, rules
 from procurelake.sources.store import read_table
 
@@ -318,16 +318,21 @@ def mark_known(listing: DataFrame, tender: DataFrame) -> DataFrame:
 
 def cut_listing(listing: DataFrame, tender: DataFrame, crosswalk_table: DataFrame,
                 threshold=DEFAULT_THRESHOLD, max_seen: int = 4) -> DataFrame:
-    """Rows above each run's first stale row or its ``max_seen``-th known row."""
+    """Rows above each run's first stale row or its ``max_seen``-th known row.
+
+    Both conditions are monotone in run order, so one pass of two inclusive
+    running counts decides every row: kept while no stale row and fewer than
+    ``max_seen`` known rows have been seen, itself included.
+    """
     dated = parse_dates(listing, crosswalk_table)
-    marked = mark_known(dated, tender).withColumn("_run_day", F.to_date("crawled_at"))
-    stale = F.coalesce(F.col("publish_date") < F.lit(f"{threshold} 00:00:00").cast("timestamp_ntz"), F.lit(False))
-    counted = running_count(marked, ["script_name", "_run_day"], ["position", "crawled_at"], F.col("known"),
-                            "n_known_before")
-    cut_here = stale | (F.col("known") & (F.col("n_known_before") >= max_seen - 1))
-    cuts = running_count(counted.withColumn("_cut", cut_here), ["script_name", "_run_day"],
-                         ["position", "crawled_at"], F.col("_cut"), "_cuts_so_far", inclusive=True)
-    return cuts.filter(F.col("_cuts_so_far") == 0).select(*ROW_KEY, "n_known_before")
+    marked = mark_known(dated, tender).withColumn("_run_day", F.to_date("crawled_at")).select(
+        *ROW_KEY, "_run_day", "known",
+        F.coalesce(F.col("publish_date") < F.lit(f"{threshold} 00:00:00").cast("timestamp_ntz"),
+                   F.lit(False)).alias("_stale"))
+    counted = running_counts(marked, ["script_name", "_run_day"], ["position", "crawled_at"],
+                             {"_known_upto": F.col("known"), "_stale_upto": F.col("_stale")})
+    kept = counted.filter((F.col("_stale_upto") == 0) & (F.col("_known_upto") < max_seen))
+    return kept.select(*ROW_KEY, (F.col("_known_upto") - F.col("known").cast("bigint")).alias("n_known_before"))
 
 
 def drop_seen_notices(listing: DataFrame, tender: DataFrame) -> DataFrame:

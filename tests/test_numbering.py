@@ -64,3 +64,16 @@ def test_previous_in_order_across_buckets(spark):
     for k, ts, pos, _ in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
         assert got[pos] == last.get(k)
         last[k] = ts
+
+
+def test_running_counts_in_one_pass(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.pos: (r.a, r.b) for r in numbering.running_counts(
+        df, ["k"], ["pos"], {"a": F.col("flag"), "b": ~F.col("flag")}, bucket_width=64).collect()}
+    seen = {}
+    for k, _, pos, flag in sorted(rows, key=lambda r: (r[0], r[2])):
+        a, b = seen.get(k, (0, 0))
+        a, b = a + int(flag), b + int(not flag)
+        seen[k] = (a, b)
+        assert got[pos] == (a, b)
