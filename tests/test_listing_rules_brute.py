@@ -110,3 +110,34 @@ def test_amounts_match_python_rules(spark, folder):
         mult, est = want[(r.script_name, r.crawled_at, r.position)]
         assert r.multiplier == mult
         assert (r.est_amount is None and est is None) or r.est_amount == pytest.approx(est)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_imputed_dates_and_budgets(spark, folder):
+    root = data_dir(folder)
+    parsed = {(r.script_name, r.crawled_at, r.position): r for r in listings.parse_dates_job(spark, root).collect()}
+    texts = {(s, c, p): (d, a) for s, c, p, d, a in duck_rows(
+        root, "SELECT script_name, crawled_at, position, deadline_text, amount_text FROM listing_rows")}
+    for r in listings.impute_dates_job(spark, root).collect():
+        k = (r.script_name, r.crawled_at, r.position)
+        pub = parsed[k].publish_date or dt.datetime.combine(r.crawled_at.date(), dt.time())
+        assert r.publish_date == pub and r.is_publish_assumed == (parsed[k].publish_date is None)
+        m = re.fullmatch(r"\s*([0-9]+)\s*days?\s*", texts[k][0] or "", re.IGNORECASE)
+        if m:
+            assert r.is_deadline_assumed and r.notice_deadline == pub + dt.timedelta(days=int(m.group(1)))
+        else:
+            assert not r.is_deadline_assumed and r.notice_deadline == parsed[k].deadline
+    symbols = {k: v for k, v in _table(root, "currency.csv").items() if k != "symbol"}
+    scaled = {(r.script_name, r.crawled_at, r.position): r.est_amount for r in listings.scale_amounts_job(spark, root).collect()}
+    for r in listings.assign_budgets_job(spark, root).collect():
+        k = (r.script_name, r.crawled_at, r.position)
+        text = texts[k][1]
+        code = re.match(r"\s*([A-Z]{3})(?![A-Za-z])", text or "")
+        by_symbol = next((symbols[s] for s in sorted(symbols, key=lambda s: (-len(s), s)) if text and s in text), None)
+        assert r.currency == (code.group(1) if code else by_symbol)
+        is_net = bool(text) and "excl" in text.lower()
+        assert r.is_net == is_net
+        est = scaled[k]
+        assert (r.netbudgetlc, r.grossbudgetlc) == ((est, None) if is_net else (None, est))
+        eur = r.currency == "EUR"
+        assert r.netbudgeteuro == (r.netbudgetlc if eur else None)
