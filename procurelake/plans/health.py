@@ -162,10 +162,9 @@ def replace_run_summary(rows: DataFrame, summary_dir: str) -> None:
     The summary table is partitioned by visit_date and written with dynamic
     partition overwrite, so only the days in ``rows`` are replaced.
     """
-    spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (rows.withColumn("cross_check_status", F.lit("to_be_checked"))
-     .write.mode("overwrite").partitionBy("visit_date").parquet(summary_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("visit_date").parquet(summary_dir))
 
 
 def health_digest(health: DataFrame) -> DataFrame:
