@@ -196,9 +196,17 @@ def classify_notices(listing: DataFrame, crosswalk_table: DataFrame) -> DataFram
         "notice_type", F.coalesce(value.try_cast("bigint"), by_suffix.cast("bigint")))
 
 
+def classify_by_rules(df: DataFrame, text_col: str, crosswalk_table: DataFrame, file_name: str,
+                      out_col: str) -> DataFrame:
+    """``out_col`` is the value of the first rule of ``file_name`` whose keyword occurs in
+    ``text_col`` (ignoring case), else null.  Used for contract type, procurement method or
+    funding agency, each with its own rule file."""
+    value, _ = first_keyword(F.col(text_col), collect_rules(rules(crosswalk_table, file_name)))
+    return df.withColumn(out_col, value)
+
+
 def classify_terms(listing: DataFrame, crosswalk_table: DataFrame) -> DataFrame:
-    value, _ = first_keyword(F.col("title_text"), collect_rules(rules(crosswalk_table, "contract_type_keywords.csv")))
-    return listing.withColumn("contract_type", value)
+    return classify_by_rules(listing, "title_text", crosswalk_table, "contract_type_keywords.csv", "contract_type")
 
 
 def flag_cancellations(listing: DataFrame, crosswalk_table: DataFrame) -> DataFrame:
