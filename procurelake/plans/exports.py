@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions.codes import method_label, not_deleted, xml_type_label
-from procurelake.operators.children import child_count, empty_if_null, first_buyer, nest, restrict_to
+from procurelake.operators.children import child_count, empty_if_null, nest, restrict_to
 from procurelake.operators.windowing import in_window, ts
 from procurelake.plans.client_feed import assign_batches, read_feed_inputs
 from procurelake.sources.store import read_table

@@ -8,9 +8,9 @@ compiled into expressions (see ``procurelake.functions.rules``).
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions.parsing import first_number, quantity_unit
@@ -259,10 +259,9 @@ def split_lots(listing: DataFrame) -> DataFrame:
 def extract_labelled_fields(listing: DataFrame, crosswalk_table: DataFrame) -> DataFrame:
     labels = collect_rules(rules(crosswalk_table, "field_labels.csv"))
     rows = listing.filter(F.col("detail_text").isNotNull())
-    import re as _re
     found = F.array(*[F.struct(F.lit(r["value"]).alias("field"), F.trim(F.regexp_extract(
-        F.col("detail_text"), "(?im)^" + _re.escape(r["key"]) + r":([^\r\n]*)", 1)).alias("value"),
-        F.col("detail_text").rlike("(?im)^" + _re.escape(r["key"]) + ":").alias("hit")) for r in labels])
+        F.col("detail_text"), "(?im)^" + re.escape(r["key"]) + r":([^\r\n]*)", 1)).alias("value"),
+        F.col("detail_text").rlike("(?im)^" + re.escape(r["key"]) + ":").alias("hit")) for r in labels])
     out = rows.select(*ROW_KEY, F.inline(found))
     return out.filter(F.col("hit") & (F.col("value") != "") & (F.col("value") != "NA")).drop("hit")
 

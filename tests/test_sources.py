@@ -1,5 +1,3 @@
-import pytest
-
 from procurelake.plans import health
 from procurelake.sources.crosswalks import load_crosswalks
 from procurelake.sources.files import read_crosswalk_files, read_run_logs
