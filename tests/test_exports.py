@@ -36,3 +36,18 @@ def test_summary_keeps_labels_of_missing_values(spark):
     df = df.withColumn("notice_type", df.posting_id).withColumn("procurement_method", df.posting_id)
     text = exports.render_summary(df).first().summary
     assert "Title: \n" in text and "Notice number: T1\n" in text
+
+
+def test_xml_export_uses_its_log_watermark(spark, tmp_path):
+    root = data_dir("sf0.01")
+    out, log = str(tmp_path / "xml"), str(tmp_path / "log")
+    exports.export_xml_feed(spark, root, out, log, until="2024-06-30 00:00:00")
+    logged = spark.read.parquet(log)
+    first = logged.count()
+    expected = exports.xml_feed(*exports.read_feed_inputs(spark, root), since=None, until="2024-06-30 00:00:00").count()
+    assert first == expected > 0
+    files = spark.read.text(out).count()
+    assert files >= 1
+    # The next run starts after the logged time, so nothing already exported is taken again.
+    exports.export_xml_feed(spark, root, str(tmp_path / "xml2"), log, until="2024-06-30 00:00:00")
+    assert spark.read.parquet(log).count() == first
