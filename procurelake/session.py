@@ -36,17 +36,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables that the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (local runs and tests) is a private
-    temporary folder created and registered.
+    Where the setting is absent, a local session uses a temporary folder and any other
+    session a folder in its warehouse, which all its executors share.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
-        current = sc.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="procurelake-ckpt-")
+        if sc.master.startswith("local[") or sc.master == "local":
+            current = tempfile.mkdtemp(prefix="procurelake-ckpt-")
+        else:
+            current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
@@ -54,6 +55,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (never executor-local)."""
+    """The rows of ``df``, stored once in the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
