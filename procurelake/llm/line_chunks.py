@@ -17,15 +17,17 @@ def line_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """``(doc_id, row_hash, start, n_lines, chunk)``: the multi-line chunks of every text.
 
     Each step reads arrays that the step before has made, so its cost stays in proportion to the text.
+    The outer explode keeps the optimiser from making them a second time for a filter.
     """
-    lines = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("row_hash"),
-                        F.split(text_column, "\n").alias("lines")).filter("size(lines) > 1")
+    several = docs.filter(F.contains(text_column, F.lit("\n")))
+    lines = several.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("row_hash"),
+                        F.split(text_column, "\n").alias("lines"))
     hashed = lines.withColumn("hashes", F.expr("transform(lines, x -> xxhash64(x))"))
     rolled = hashed.withColumn("rolling", F.expr("transform(hashes, (h, i) -> xxhash64(get(hashes, i - 1), h))"))
     cut = rolled.withColumn("starts", F.expr("""
         concat(array(0), filter(sequence(1, size(rolling) - 1),
                i -> i > 1 and rolling[i] < rolling[i - 1] and rolling[i] <= get(rolling, i + 1)))"""))
-    chunks = cut.select("doc_id", "row_hash", F.explode(F.expr("""
+    chunks = cut.select("doc_id", "row_hash", F.explode_outer(F.expr("""
         transform(starts, (s, k) -> struct(s as start, coalesce(get(starts, k + 1), size(lines)) - s as n_lines,
                   array_join(slice(lines, s + 1, coalesce(get(starts, k + 1), size(lines)) - s), '\n') as chunk))""")).alias("c"))
     return chunks.select("doc_id", "row_hash", "c.*").filter("n_lines > 1")

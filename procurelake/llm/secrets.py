@@ -35,7 +35,7 @@ def _pieces(rows: DataFrame, kind: str, pattern: str, group: int) -> DataFrame:
     found = rows.filter(F.rlike("text", regex)).select(
         "doc_id", "row_hash", F.split("text", pattern, -1).alias("gap"),
         F.regexp_extract_all("text", regex, F.lit(0)).alias("hit"), F.regexp_extract_all("text", regex, F.lit(group)).alias("value"))
-    each = found.select("doc_id", "row_hash", F.posexplode(F.arrays_zip("gap", "hit", "value")).alias("n", "x"))
+    each = found.select("doc_id", "row_hash", F.posexplode_outer(F.arrays_zip("gap", "hit", "value")).alias("n", "x"))
     return each.filter("x.hit is not null").select(
         "doc_id", "row_hash", F.lit(kind).alias("kind"), "n", F.length("x.gap").alias("gap"), F.length("x.hit").alias("size"), "x.value")
 
@@ -68,7 +68,7 @@ def ordinary_words(docs: DataFrame, text_column: str = "text", sample_rows: int
     """``(value, secret)`` rows of words and numbers from about ``sample_rows`` texts, drawn by a hash of the text."""
     total = max(1, docs.count())
     drawn = docs.filter(F.pmod(F.xxhash64(text_column), F.lit(1_000_003)) <= int(1_000_003 * min(1.0, sample_rows / total)))
-    return drawn.select(F.explode(F.regexp_extract_all(text_column, F.lit("[A-Za-z0-9_]{6,}"), F.lit(0))).alias("value"),
+    return drawn.select(F.explode_outer(F.regexp_extract_all(text_column, F.lit("[A-Za-z0-9_]{6,}"), F.lit(0))).alias("value"),
                         F.lit(False).alias("secret"))
 
 
