@@ -165,3 +165,15 @@ def language_query(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents", "doc_id", "text", "lang")
     found = identify(docs, fit_on_documents(docs))
     return found.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, all columns kept; null texts and texts without a letter go."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array((shared.value.predict(x.as_py())[0] != UNKNOWN for x in batch.column(at)), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
