@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm.tables import read
+from procurelake.session import cut_lineage
 
 
 def line_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -42,7 +43,7 @@ def repeated_chunks(chunks: DataFrame) -> DataFrame:
     keyed = chunks.withColumn("hash", F.xxhash64("chunk"))
     shared = keyed.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
     place = F.struct("doc_id", "row_hash", "start")
-    candidates = keyed.join(shared, "hash", "left_semi")
+    candidates = cut_lineage(keyed.join(shared, "hash", "left_semi"))
     first = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
     return (candidates.join(first, ["hash", "chunk"]).filter(place != F.col("first"))
             .select("doc_id", "row_hash", "start", "n_lines"))
