@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions.codes import health_bucket
 from procurelake.plans.reports import ACTIVE_STATUSES
+from procurelake.session import cut_lineage
 from procurelake.sources.inbox import elements, integer_value, parse_inbox
 from procurelake.sources.store import read_table
 
@@ -159,11 +161,19 @@ def run_health(registry: DataFrame, lines: DataFrame, inbox: DataFrame, day=DEFA
 def replace_run_summary(rows: DataFrame, summary_dir: str) -> None:
     """Replaces each (source, day) summary row, status ``to_be_checked``; reruns are idempotent.
 
-    The summary table is partitioned by visit_date and written with dynamic
-    partition overwrite, so only the days in ``rows`` are replaced.
+    The summary table is partitioned by visit_date.  Only the days in ``rows`` are
+    written again, with the rows that other sources have there.
     """
-    (rows.withColumn("cross_check_status", F.lit("to_be_checked"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = rows.withColumn("cross_check_status", F.lit("to_be_checked"))
+    try:
+        stored = rows.sparkSession.read.parquet(summary_dir)
+        others = (stored.join(rows.select("visit_date").distinct(), "visit_date", "left_semi")
+                  .join(rows, ["appsource_dataid", "visit_date"], "left_anti"))
+        rows = cut_lineage(rows.unionByName(others))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("visit_date").parquet(summary_dir))
 
 

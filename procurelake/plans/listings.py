@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelake.functions.parsing import first_number, quantity_unit
@@ -364,19 +364,36 @@ def map_categories(listing: DataFrame, crosswalk_table: DataFrame) -> DataFrame:
         *ROW_KEY, "part_no", "cpv_code")
 
 
+def mark_unseen(listing: DataFrame, tender: DataFrame) -> DataFrame:
+    """Every listing row with ``unseen``: whether ``drop_seen_notices`` keeps it.
+
+    Rows are marked where they are, not joined back by a key, so repeated rows stay as many
+    as they were; of equal firsts with a number, one is unseen.
+    """
+    marked = mark_known(listing, tender)
+    firsts = (marked.filter(~F.col("known") & F.col("notice_no").isNotNull())
+              .groupBy(F.col("script_name").alias("_s"), F.col("notice_no").alias("_n"))
+              .agg(F.min(F.struct("crawled_at", "position")).alias("_first")))
+    joined = marked.join(firsts, (marked["script_name"] == firsts["_s"]) & (marked["notice_no"] == firsts["_n"]), "left")
+    copy = F.row_number().over(Window.partitionBy(*ROW_KEY, "notice_no").orderBy(F.xxhash64(*listing.columns)))
+    first = (F.struct("crawled_at", "position") == F.col("_first")) & (F.col("_copy") == 1)
+    return (joined.withColumn("_copy", copy)
+            .withColumn("unseen", ~F.col("known") & (F.col("notice_no").isNull() | F.coalesce(first, F.lit(False))))
+            .drop("_s", "_n", "_first", "_copy", "known"))
+
+
 def ingest_listings(listing: DataFrame, tender: DataFrame, crosswalk_table: DataFrame,
                     threshold=DEFAULT_THRESHOLD, cap: int = 2000):
     """Typed new notices from listing rows, and the rejected rows with their reason.
 
     Returns ``(kept, rejects)``.
     """
-    unseen = drop_seen_notices(listing, tender).select(*ROW_KEY).withColumn("_unseen", F.lit(True))
-    rows = listing.join(unseen, ROW_KEY, "left")
+    rows = mark_unseen(listing, tender)
     dated = impute_dates(parse_dates(rows, crosswalk_table).withColumnRenamed("publish_date", "_parsed_publish")
                          .withColumn("publish_date", F.col("_parsed_publish")), as_of=threshold)
     title = clean_body(F.col("title_text"))
     t = F.lit(f"{threshold} 00:00:00").cast("timestamp_ntz")
-    reason = (F.when(F.col("_unseen").isNull(), "seen")
+    reason = (F.when(~F.col("unseen"), "seen")
               .when(F.col("_parsed_publish") < t, "stale")
               .when(F.coalesce(F.length(title), F.lit(0)) < 5, "short_title"))
     flagged = dated.withColumn("reject_reason", reason).withColumn("notice_title", title)

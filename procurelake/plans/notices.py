@@ -255,7 +255,7 @@ def describe_attachments(attachments: DataFrame) -> DataFrame:
     """Attachment name, type and size completed from the link; only feed-usable rows."""
     usable = attachments.filter(F.col("external_url").isNotNull() & F.col("file_description").isNotNull())
     last_segment = F.substring_index(F.split_part(F.col("external_url"), F.lit("?"), F.lit(1)), "/", -1)
-    decoded = F.coalesce(F.try_url_decode(last_segment), last_segment)
+    decoded = F.coalesce(F.try_url_decode(F.replace(last_segment, F.lit("+"), F.lit("%2B"))), last_segment)
     name = F.coalesce(F.col("file_name"), decoded)
     ext = F.regexp_extract(name, r"\.([A-Za-z0-9]{1,5})$", 1)
     file_type = F.coalesce(F.when(ext != "", F.lower(ext)), F.lower("file_type"))

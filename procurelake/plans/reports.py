@@ -220,8 +220,11 @@ CROSS_CHECK_FIELDS = ["notice_no", "script_name", "local_title", "notice_url", "
 
 
 def load_cross_check(cross_check: DataFrame, as_of="2024-07-01 00:00:00") -> DataFrame:
-    """Cross-check rows with a content id, load time and an empty method."""
-    ident = F.sha2(F.to_json(F.struct(*CROSS_CHECK_FIELDS), {"ignoreNullFields": "false"}), 256)
+    """Cross-check rows with a content id, load time and an empty method.
+
+    The id hashes the fields as text, which keeps the microseconds that JSON would cut.
+    """
+    ident = F.sha2(F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in CROSS_CHECK_FIELDS)), {"ignoreNullFields": "false"}), 256)
     return cross_check.select(ident.alias("id"), *CROSS_CHECK_FIELDS, ts(as_of).alias("loaded_at"),
                               F.lit(None).cast("string").alias("method_name"))
 

@@ -27,13 +27,14 @@ def dedupe_batch(listing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
     """Batch form: keep a row unless its nearest earlier sighting lies within the horizon.
 
     The nearest earlier sighting comes from ``previous_in_order``, which orders a
-    hot (source, number) key in time buckets rather than in one task.
+    hot (source, number) key in time buckets rather than in one task.  Rows with
+    equal time and position are decided alike, so all of them stay or none.
     """
     numbered = listing.filter(F.col("notice_no").isNotNull()).select(*OUT)
-    kept = previous_in_order(numbered, KEY, "crawled_at", "position", "_prev").filter(
+    kept = previous_in_order(numbered.distinct(), KEY, "crawled_at", "position", "_prev").filter(
         F.col("_prev").isNull()
         | (F.col("_prev") < F.timestamp_add("DAY", F.lit(-horizon_days), F.col("crawled_at"))))
-    return kept.select(*OUT).unionByName(listing.filter(F.col("notice_no").isNull()).select(*OUT))
+    return numbered.join(kept.select(*OUT), OUT, "left_semi").select(*OUT).unionByName(listing.filter(F.col("notice_no").isNull()).select(*OUT))
 
 
 def _decide(horizon: pd.Timedelta):
@@ -95,10 +96,11 @@ def dedupe_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEDUPE_STREAM_SQL = """
-WITH n AS (SELECT *, lag(crawled_at) OVER (PARTITION BY script_name, notice_no ORDER BY crawled_at, position) AS prev
-           FROM listing_rows WHERE notice_no IS NOT NULL)
-SELECT script_name, crawled_at, position, notice_no FROM n
-WHERE prev IS NULL OR prev < crawled_at - INTERVAL 7 DAY
+SELECT script_name, crawled_at, position, notice_no FROM listing_rows a
+WHERE notice_no IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM listing_rows b WHERE b.script_name = a.script_name AND b.notice_no = a.notice_no
+    AND (b.crawled_at < a.crawled_at OR b.crawled_at = a.crawled_at AND b.position < a.position)
+    AND b.crawled_at >= a.crawled_at - INTERVAL 7 DAY)
 UNION ALL
 SELECT script_name, crawled_at, position, notice_no FROM listing_rows WHERE notice_no IS NULL
 """
