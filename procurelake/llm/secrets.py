@@ -24,9 +24,13 @@ BASE = {
 }
 RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+#: Words, identifiers and numbers shorter than tokens, which may be secrets themselves.
+WORD = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{6,15}(?![A-Za-z0-9_])"
 KINDS = [*BASE, RANDOM]
 #: Natural logarithm of the odds that a reported token must exceed.
 LEAST_ODDS = 12.0
+#: Weight of a character's overall share against what was seen after the character before it.
+SMOOTHING = 20.0
 
 
 def _pieces(rows: DataFrame, kind: str, pattern: str, group: int) -> DataFrame:
@@ -68,15 +72,15 @@ def ordinary_words(docs: DataFrame, text_column: str = "text", sample_rows: int
     """``(value, secret)`` rows of words and numbers from about ``sample_rows`` texts, drawn by a hash of the text."""
     total = max(1, docs.count())
     drawn = docs.filter(F.pmod(F.xxhash64(text_column), F.lit(1_000_003)) <= int(1_000_003 * min(1.0, sample_rows / total)))
-    return drawn.select(F.explode_outer(F.regexp_extract_all(text_column, F.lit("[A-Za-z0-9_]{6,}"), F.lit(0))).alias("value"),
+    return drawn.select(F.explode_outer(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0))).alias("value"),
                         F.lit(False).alias("secret"))
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs from ``(value, secret)`` samples, at ``128 * first + second``.
 
-    Both models start from one count of every pair of the 66 characters that tokens are made of.
-    Only the table of pairs, of fixed size, reaches the driver.
+    After a character that a model has seldom seen, it expects characters as often as they occur
+    at all.  Only the table of pairs, of fixed size, reaches the driver.
     """
     values = samples.filter("length(value) > 1").groupBy("value", "secret").count()
     pairs = (values.select("secret", "count", F.explode(F.expr("transform(sequence(1, length(value) - 1), i -> substr(value, i, 2))"))
@@ -87,10 +91,13 @@ def train(samples: DataFrame) -> list[float]:
         counts[row["secret"]][row["pair"]] = row["n"]
     ratios = [0.0] * (128 * 128)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+    alone = {k: {x: 1 + sum(n.get(y + x, 0) for y in alphabet) for x in alphabet} for k, n in counts.items()}
+    alone = {k: {x: n / sum(of.values()) for x, n in of.items()} for k, of in alone.items()}
     for first in alphabet:
-        totals = {k: sum(n.get(first + x, 0) for x in alphabet) + len(alphabet) for k, n in counts.items()}
+        after = {k: sum(n.get(first + x, 0) for x in alphabet) for k, n in counts.items()}
         for second in alphabet:
-            shares = {k: (n.get(first + second, 0) + 1) / totals[k] for k, n in counts.items()}
+            shares = {k: (n.get(first + second, 0) + SMOOTHING * alone[k][second]) / (after[k] + SMOOTHING)
+                      for k, n in counts.items()}
             ratios[128 * ord(first) + ord(second)] = round(math.log(shares[True] / shares[False]), 3)
     return ratios
 
@@ -105,7 +112,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     found = cut_lineage(candidates(docs, id_column, text_column))
     known = found.filter(F.col("kind") != RANDOM).select("value", F.lit(True).alias("secret"))
-    ratios = train(known.unionByName(ordinary_words(docs, text_column)))
+    ordinary = ordinary_words(docs, text_column).join(known.select("value").distinct(), "value", "left_anti")
+    ratios = train(known.unionByName(ordinary))
     table = f"cast(split('{','.join(f'{x:g}' for x in ratios)}', ',') as array<double>)"
     odds = F.expr(f"""aggregate(sequence(1, length(value) - 1), 0D,
         (sum, i) -> sum + {table}[128 * ascii(substr(value, i, 1)) + ascii(substr(value, i + 1, 1))])""")
