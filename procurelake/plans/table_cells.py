@@ -1,7 +1,7 @@
 """Repairs of tables extracted page by page from documents, as cell-level jobs.
 
 Cells are rows ``(doc_id, page, row, col, text, span_id, continues)``.  A cell cut
-by a page break is joined with its continuation on the next page (longest
+by page breaks is joined with its continuations on the next pages (longest
 suffix-prefix overlap removed), a merged cell's text is copied to every cell
 it spans, and the pages are appended into one table without repeated headers,
 continuation rows or empty rows.  Every window is partitioned by document and
@@ -27,11 +27,11 @@ def overlap_join(a: Column, b: Column) -> Column:
 
 
 def page_headers(cells: DataFrame) -> DataFrame:
-    """``(doc_id, page, has_header)``: row 0 repeats the document's first-page header."""
-    header = cells.filter((F.col("page") == 1) & (F.col("row") == 0)).select(
-        "doc_id", "col", F.col("text").alias("_h"))
-    first_rows = cells.filter(F.col("row") == 0).select("doc_id", "page", "col", "text")
+    """``(doc_id, page, has_header)``: row 0 is the header of the document's first page or repeats it."""
     firsts = cells.groupBy("doc_id").agg(F.min("page").alias("_first"))
+    first_rows = cells.filter(F.col("row") == 0).select("doc_id", "page", "col", "text")
+    header = first_rows.join(firsts, "doc_id").filter(F.col("page") == F.col("_first")).select(
+        "doc_id", "col", F.col("text").alias("_h"))
     cmp = first_rows.join(header, ["doc_id", "col"], "left").groupBy("doc_id", "page").agg(
         F.bool_and(F.coalesce(F.col("text") == F.col("_h"), F.col("text").isNull() & F.col("_h").isNull()))
         .alias("_same"))
@@ -41,32 +41,27 @@ def page_headers(cells: DataFrame) -> DataFrame:
 
 
 def stitch_split_cells(cells: DataFrame) -> DataFrame:
-    """Joins each continued cell with the first data cell of its column on the next page.
+    """Joins each continued cell with the first data cell of its column on the next page, over any number of pages.
 
-    Both cells get the joined text; an empty half takes the other's text.  Adds
-    ``continuation`` (the cell is the next-page half of a split).
+    All parts of a cell get the joined text.  Adds ``continuation`` (the cell
+    continues one of the previous page).
     """
-    headers = page_headers(cells)
-    split = cells.filter(F.coalesce(F.col("continues"), F.lit(False))).select(
-        "doc_id", "page", "row", "col", F.col("text").alias("_a"))
-    nxt = split.join(headers.withColumn("page", F.col("page") - 1), ["doc_id", "page"]).select(
-        "doc_id", (F.col("page") + 1).alias("_page"), F.when(F.col("has_header"), 1).otherwise(0).alias("_row"),
-        "col", F.col("page").alias("_from_page"), F.col("row").alias("_from_row"), "_a")
-    pairs = nxt.join(cells.select("doc_id", F.col("page").alias("_page"), F.col("row").alias("_row"), "col",
-                                  F.col("text").alias("_b")), ["doc_id", "_page", "_row", "col"], "left")
-    a_empty = F.coalesce(F.col("_a"), F.lit("")) == ""
-    b_empty = F.coalesce(F.col("_b"), F.lit("")) == ""
-    joined = (F.when(~a_empty & ~b_empty, overlap_join(F.col("_a"), F.col("_b")))
-              .when(~a_empty, F.col("_a")).otherwise(F.col("_b")))
-    fixes = pairs.select("doc_id", "col", "_from_page", "_from_row", "_page", "_row", joined.alias("_t"))
-    upper = fixes.select("doc_id", "col", F.col("_from_page").alias("page"), F.col("_from_row").alias("row"),
-                         F.col("_t").alias("_upper"))
-    lower = fixes.select("doc_id", "col", F.col("_page").alias("page"), F.col("_row").alias("row"),
-                         F.col("_t").alias("_lower"))
-    out = cells.join(upper, ["doc_id", "page", "row", "col"], "left").join(lower, ["doc_id", "page", "row", "col"], "left")
-    return out.select(
-        "doc_id", "page", "row", "col", F.coalesce("_upper", "_lower", "text").alias("text"), "span_id", "continues",
-        F.col("_lower").isNotNull().alias("continuation"))
+    place = ["doc_id", "page", "row", "col"]
+    continues = F.coalesce(F.col("continues"), F.lit(False))
+    first_data_row = page_headers(cells).select("doc_id", "page", F.col("has_header").cast("int").alias("row"))
+    continued = cells.filter(continues).select("doc_id", (F.col("page") + 1).alias("page"), "col").distinct() \
+        .join(first_data_row, ["doc_id", "page"]).withColumn("continuation", F.lit(True))
+    marked = cells.join(continued, place, "left").withColumn("continuation", F.coalesce("continuation", F.lit(False)))
+    by_column = Window.partitionBy("doc_id", "col").orderBy("page", "row")
+    parts = marked.filter(continues | F.col("continuation")).withColumn(
+        "_cell", F.sum((~F.col("continuation")).cast("int")).over(by_column))
+    texts = parts.groupBy("doc_id", "col", "_cell").agg(
+        F.sort_array(F.collect_list(F.struct("page", "row", "text"))).alias("_parts"))
+    joined = texts.select("doc_id", "col", F.aggregate("_parts", F.lit(""), lambda text, part: overlap_join(text, part["text"]))
+                          .alias("_joined"), F.explode("_parts").alias("_part")) \
+        .select("doc_id", "_part.page", "_part.row", "col", "_joined")
+    return marked.join(joined, place, "left").select(
+        *place, F.coalesce("_joined", "text").alias("text"), "span_id", "continues", "continuation")
 
 
 def fill_merged_cells(cells: DataFrame) -> DataFrame:
