@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions.codes import method_label, not_deleted, xml_type_label
 from procurelake.operators.children import child_count, empty_if_null, nest, restrict_to
+from procurelake.operators.sinks import stored_rows
 from procurelake.operators.windowing import in_window, ts
-from procurelake.plans.client_feed import assign_batches, read_feed_inputs
+from procurelake.plans.client_feed import assign_batches, read_feed_inputs, write_batch_files, write_json_batches
+from procurelake.plans.delivery import append_log, export_watermark
 from procurelake.sources.store import read_table
 
 XML_SINCE = "2024-06-01 00:00:00"
 XML_UNTIL = "2024-12-31 00:00:00"
+LOG_COLUMNS = "id string, posting_ids long, created_time timestamp_ntz, script_name string, window_end timestamp_ntz"
 
 # Labelled fields of the plain-text summary, in print order: (label, column).
 SUMMARY_FIELDS = [
@@ -94,14 +99,6 @@ def xml_feed(tender, customers, lots, awards, cpvs, attachments, since=XML_SINCE
                           "batch_no", "document")
 
 
-def xml_watermark(log: DataFrame | None) -> str | None:
-    """Latest logged export time, or None (export everything) for a missing or empty log."""
-    if log is None:
-        return None
-    row = log.agg(F.max("created_time").alias("m")).first()
-    return None if row is None or row.m is None else row.m.isoformat(sep=" ")
-
-
 def full_export(tender, customers, lots, awards, cpvs, attachments, first_day="2024-02-01",
                 last_day="2024-02-29", sources=None) -> DataFrame:
     """Whole notice records for an inclusive range of update days, child arrays never null."""
@@ -196,27 +193,27 @@ FROM t LEFT JOIN b USING (posting_id) LEFT JOIN c USING (posting_id) LEFT JOIN a
 
 def export_xml_feed(spark: SparkSession, root: str, out_dir: str, log_dir: str, until=XML_UNTIL,
                     as_of: str | None = None) -> None:
-    """Incremental XML export: watermark from the log, files per source batch, then the log.
+    """Incremental XML export: files per source batch in a folder for the window's end, then the log.
 
-    The log is appended only after every file is written, so a failed run
-    leaves it unchanged and the next run retries the same window.
+    The window starts where the last logged one ended.  The log is appended only
+    after every file is written, so a failed run leaves it unchanged and the next
+    run retries the same window.
     """
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        log = None
-    since = xml_watermark(log)
+    since = None
+    if (log := stored_rows(spark.createDataFrame([], LOG_COLUMNS), log_dir)) is not None:
+        since = export_watermark(log).first().watermark
     feed = xml_feed(*read_feed_inputs(spark, root), since=since, until=until)
     files = (feed.groupBy("script_name", "batch_no")
              .agg(F.sort_array(F.collect_list(F.struct("posting_id", "document"))).alias("_docs"))
              .select("script_name", "batch_no", F.concat(
                  F.lit("<notices>"), F.array_join(F.transform("_docs", lambda d: d["document"]), ""),
                  F.lit("</notices>")).alias("value")))
-    files.repartition("script_name", "batch_no").write.mode("overwrite") \
-        .partitionBy("script_name", "batch_no").text(out_dir)
-    created = ts(as_of or until)
-    feed.select(F.sha2(F.concat_ws("|", F.col("posting_id").cast("string"), created.cast("string")), 256).alias("id"),
-                F.col("posting_id").alias("posting_ids"), created.alias("created_time"), "script_name") \
-        .write.mode("append").parquet(log_dir)
+    write_batch_files(files, f"{out_dir}/until={re.sub('[^0-9]', '', str(until))}")
+    append_log(feed, log_dir, as_of or until, until)
+
+
+def write_full_export(records: DataFrame, out_dir: str, batch_size: int = 500) -> None:
+    """The records of ``full_export`` as JSON array files per source, at most ``batch_size`` in each."""
+    keys = records.select("posting_id", "script_name", F.lit(False).alias("_has_lots"))
+    numbered = assign_batches(keys, batch_size).select("posting_id", "batch_no", F.col("_doc_no").alias("doc_no"))
+    write_json_batches(records.join(numbered, "posting_id"), out_dir)

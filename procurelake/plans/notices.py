@@ -401,7 +401,7 @@ def map_codes_job(spark: SparkSession, root: str) -> DataFrame:
 def write_default_lots(tender: DataFrame, lots: DataFrame, cpvs: DataFrame, out_dir: str) -> None:
     """New lot and tender snapshots: default lots appended, and the notices flagged.
 
-    Both are written under ``out_dir`` (``lot_details.parquet``, ``tender.parquet``);
+    Both are new folders under ``out_dir`` (``lot_details.parquet``, ``tender.parquet``);
     the inputs stay readable.  Rerunning on the new snapshots adds nothing,
     since every notice then has a lot.
     """
@@ -412,8 +412,8 @@ def write_default_lots(tender: DataFrame, lots: DataFrame, cpvs: DataFrame, out_
     for c in lots.columns:
         if c not in extra.columns:
             extra = extra.withColumn(c, F.lit(None).cast(dict(lots.dtypes)[c]))
-    lots.unionByName(extra.select(*lots.columns)).write.mode("overwrite").parquet(f"{out_dir}/lot_details.parquet")
+    lots.unionByName(extra.select(*lots.columns)).write.parquet(f"{out_dir}/lot_details.parquet")
     flagged = defaults.select("posting_id", F.lit(True).alias("_default"))
     new_tender = tender.join(flagged, "posting_id", "left").withColumn(
         "is_lot_default", F.coalesce(F.col("_default"), F.col("is_lot_default"))).drop("_default")
-    new_tender.select(*tender.columns).write.mode("overwrite").parquet(f"{out_dir}/tender.parquet")
+    new_tender.select(*tender.columns).write.parquet(f"{out_dir}/tender.parquet")

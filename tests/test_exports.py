@@ -51,3 +51,24 @@ def test_xml_export_uses_its_log_watermark(spark, tmp_path):
     # The next run starts after the logged time, so nothing already exported is taken again.
     exports.export_xml_feed(spark, root, str(tmp_path / "xml2"), log, until="2024-06-30 00:00:00")
     assert spark.read.parquet(log).count() == first
+
+
+def test_runs_in_a_row_export_every_change_once(spark, tmp_path):
+    root, out, log = data_dir("sf0.01"), str(tmp_path / "xml"), str(tmp_path / "log")
+    exports.export_xml_feed(spark, root, out, log, until="2024-04-30 00:00:00", as_of="2024-05-20 00:00:00")
+    exports.export_xml_feed(spark, root, out, log, until="2024-06-30 00:00:00", as_of="2024-07-20 00:00:00")
+    everything = exports.xml_feed(*exports.read_feed_inputs(spark, root), since=None, until="2024-06-30 00:00:00")
+    logged = sorted(r.posting_ids for r in spark.read.parquet(log).collect())
+    assert logged == sorted(r.posting_id for r in everything.select("posting_id").collect())
+    written = spark.read.text(out).selectExpr("sum(regexp_count(value, '<notice>')) n").first().n
+    assert written == len(logged)
+
+
+def test_full_export_files_hold_every_record_once(spark, tmp_path):
+    root, out = data_dir("sf0.01"), str(tmp_path / "full")
+    records = exports.full_export_job(spark, root)
+    for _ in range(2):
+        exports.write_full_export(records, out, batch_size=10)
+    files = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert max(map(len, files)) == 10
+    assert sorted(d["posting_id"] for f in files for d in f) == sorted(r.posting_id for r in records.select("posting_id").collect())

@@ -1,6 +1,7 @@
 """Sinks that must be idempotent: reruns leave the tables as they were."""
 
 from procurelake.plans import health, intake, reports
+from procurelake.sources.inbox import split_items
 from tests.conftest import data_dir
 
 
@@ -37,3 +38,26 @@ def test_staging_is_idempotent(spark, tmp_path):
     intake.stage_notices(staged, target)
     intake.stage_notices(staged, target)
     assert spark.read.parquet(target).count() == staged.count()
+
+
+def test_inbox_is_staged_and_archived_once(spark, tmp_path):
+    # Inbox files made up for this test: a repeated key, an empty array, and two unreadable files.
+    first = spark.createDataFrame([
+        ("a_1.json", None, '[{"script_name": "xx_old", "script_name": "xx_made_up"}, "text"]'),
+        ("b_1.json", None, "[]"), ("c_1.json", None, '[{"script_name": '), ("d_1.json", None, '{"a": 1}')],
+        "file_name string, modified_time timestamp_ntz, content string")
+    more = first.limit(1).selectExpr("'e_1.json' file_name", "modified_time", "content")
+    for inbox in (first, first, first.unionByName(more)):
+        intake.take_inbox(inbox, str(tmp_path))
+    staged = spark.read.parquet(f"{tmp_path}/staging").orderBy("file_name", "item_no").collect()
+    assert [(r.file_name, r.item_no, r.script_name) for r in staged] == [
+        ("a_1.json", 1, "xx_made_up"), ("a_1.json", 2, None), ("e_1.json", 1, "xx_made_up"), ("e_1.json", 2, None)]
+    names = {part: sorted(r.file_name for r in spark.read.parquet(f"{tmp_path}/{part}").collect())
+             for part in ("archive", "quarantine")}
+    assert names == {"archive": ["a_1.json", "b_1.json", "e_1.json"], "quarantine": ["c_1.json", "d_1.json"]}
+
+
+def test_items_parsed_one_by_one_equal_the_whole(spark):
+    rows = spark.createDataFrame([('[{"a": [1, {"b": "x\'y"}]}, {}, {"a": null}]',), ('[1, 2',), ('{"a": 1}',)], "content string")
+    got = rows.select(split_items(rows.content).cast("array<string>").alias("items")).collect()
+    assert [r["items"] for r in got] == [['{"a":[1,{"b":"x\'y"}]}', "{}", '{"a":null}'], None, None]
