@@ -20,15 +20,13 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm.tables import read, spread
+from procurelake.llm.tables import read, slices, spread
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 #: How the tokenizer splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 1 << 15
-#: Rows whose tokens are in memory at once.
-SLICE_ROWS = 500
 
 
 class Codec:
@@ -108,10 +106,6 @@ def _each(column: pa.Array) -> Iterator[np.ndarray]:
     return (flat[a:b] for a, b in zip(ends[:-1], ends[1:]))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, len(batch), SLICE_ROWS))
-
-
 def rank_file(folder: str | None = None) -> bytes:
     """The tokenizer's ranks; the folder defaults to the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
@@ -130,7 +124,7 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = codec(shared.value)
-        for batch in _slices(batches):
+        for batch in slices(batches):
             found = _ids([tokens.encode(x.as_py()) for x in batch.column(batch.num_columns - 1)])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*batch.schema.names[:-1], "ids"])
 
@@ -167,7 +161,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = codec(shared.value)
-        for batch in _slices(batches):
+        for batch in slices(batches):
             texts = pa.array((tokens.decode(x) for x in _each(batch.column(1))), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 

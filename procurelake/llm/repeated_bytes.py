@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm.rolling import Hashes, anchors
-from procurelake.llm.tables import read
+from procurelake.llm.tables import read, slices
 from procurelake.session import cut_lineage
 
 WINDOW = 400
@@ -47,7 +47,7 @@ def _runs(rows: DataFrame, window: int, core: int) -> DataFrame:
     """The runs of windows with a common pick of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for i, text in enumerate(batch.column(2)):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
@@ -79,7 +79,7 @@ def _extents(rows: DataFrame, chosen: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = bytes(BLOCK - 1)
-        for batch in batches:
+        for batch in slices(batches):
             for doc_id, row_hash, text, runs in zip(*batch.columns):
                 data = edge + text.as_buffer().to_pybytes() + edge
                 found = runs.as_py()
@@ -101,7 +101,7 @@ def _shorter(extents: DataFrame, window: int, size: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             col = dict(zip(batch.schema.names, batch.columns))
             for i, (at, first, last, data) in enumerate(zip(*(col[k].to_pylist() for k in ("at", "first", "last", "bytes")))):
@@ -155,7 +155,7 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in slices(batches):
             sizes, spans, kept = [], [], []
             for text, ranges in zip(batch.column(1), batch.column(2)):
                 data, merged = text.as_buffer().to_pybytes(), []

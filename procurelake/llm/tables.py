@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+SLICE_ROWS = 500
+
 
 def read(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame:
     """The named columns of ``<root>/<table>.parquet``."""
@@ -13,3 +18,8 @@ def read(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt out by key over the session's shuffle partitions."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of ``SLICE_ROWS`` rows, so a task's own arrays stay small."""
+    return (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, len(batch), SLICE_ROWS))
