@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm.rolling import Hashes, anchors
-from procurelake.llm.tables import read, slices
+from procurelake.llm.tables import read, slices, spread
 from procurelake.session import cut_lineage
 
 WINDOW = 400
@@ -67,10 +67,13 @@ def _runs(rows: DataFrame, window: int, core: int) -> DataFrame:
 
 def _decide(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that are repeated as a whole, and one run for each extent that shares only its core with others."""
+    # Dealt out anew, the totals no longer tie the join to one task for each core, so Spark can split a frequent one.
+    totals = cut_lineage(spread(runs.groupBy("core").agg(F.count("*").alias("total")).filter("total > 1")))
+    shared = cut_lineage(runs.join(totals, "core"))
     whole = F.struct("doc_id", "row_hash", "at", "first", "last")
-    extents = cut_lineage(runs.groupBy("core", "name", "name2").agg(F.count("*").alias("times"), F.min(whole).alias("run"))
-                          .join(runs.groupBy("core").agg(F.count("*").alias("total")).filter("total > 1"), "core"))
-    repeated = runs.join(extents.filter("times > 1"), ["core", "name", "name2"], "left_semi")
+    extents = cut_lineage(shared.groupBy("core", "name", "name2").agg(
+        F.count("*").alias("times"), F.max("total").alias("total"), F.min(whole).alias("run")))
+    repeated = shared.join(extents.filter("times > 1"), ["core", "name", "name2"], "left_semi")
     return repeated.select("doc_id", "row_hash", "first", "last"), extents.filter("times < total").select("run.*")
 
 
