@@ -2,13 +2,13 @@
 
 A bounded sample is split into clusters of even size, whose centroids are joined by a
 neighbour graph small enough for memory.  Every vector goes to the list of its nearest
-centroid, and boundary vectors to further lists that are nearly as close.  A query walks
-the graph and scans only the lists whose centroids are within a ratio of the nearest.
+centroid, which a walk over the graph finds, and boundary vectors to further lists that are
+nearly as close.  A query scans every list whose centroid is within a ratio of its nearest ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,9 @@ class Settings:
 
     ``sample_rows`` bounds what the driver sees; ``list_rows`` is the intended size of a list,
     ``max_lists`` the most centroids held in memory.  A vector is copied to at most ``copies``
-    lists within ``copy_ratio`` of its nearest; a query scans the lists within ``scan_ratio``,
-    at most ``max_scanned``.  Blocks of ``block_rows`` keep a long list out of a single task.
+    lists within ``copy_ratio`` of its nearest.  A query scans all lists within ``scan_ratio`` of its
+    ``near_lists``-th nearest, which is not zero where a centroid equals the query.  Blocks of
+    ``block_rows`` keep a long list out of a single task.
     """
 
     sample_rows: int = 20_000
@@ -36,8 +37,8 @@ class Settings:
     max_lists: int = 16_384
     copies: int = 3
     copy_ratio: float = 1.08
-    scan_ratio: float = 1.6
-    max_scanned: int = 48
+    scan_ratio: float = 1.15
+    near_lists: int = 8
     block_rows: int = 5_000
 
 
@@ -89,6 +90,18 @@ class CentroidGraph:
                 opened += 8
             beam, away = new, new_away
 
+    def within(self, rows: np.ndarray, ratio: float, near: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(row, centroid)`` of all centroids within ``ratio`` of the distance of each row's ``near``-th nearest."""
+        away = (self.centroids ** 2).sum(axis=1) - 2 * rows @ self.centroids.T + (rows ** 2).sum(axis=1)[:, None]
+        near = min(near, len(self.centroids)) - 1
+        return np.nonzero(away <= ratio ** 2 * np.maximum(0, np.partition(away, near, axis=1)[:, near:near + 1]) + 1e-12)
+
+    def posts(self, rows: np.ndarray, count: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """``(row, centroid)`` of up to ``count`` centroids within ``ratio`` of the distance of each row's nearest."""
+        lists, away = self.nearest(rows, count)
+        row, column = np.nonzero(away <= ratio * away[:, :1] + 1e-12)
+        return row, lists[row, column]
+
     def _best(self, rows: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         ids = np.sort(ids, axis=1)
         away = np.sqrt(np.maximum(0, np.einsum("ijk,ijk->ij", *[self.centroids[ids] - rows[:, None]] * 2)))
@@ -115,18 +128,19 @@ def fit(vectors: DataFrame, settings: Settings) -> CentroidGraph:
     return CentroidGraph.build(balanced_centroids(sample, -(-len(sample) // lists)))
 
 
-def _to_lists(rows: DataFrame, graph: CentroidGraph, count: int, ratio: float) -> DataFrame:
-    """A row for each list that a vector belongs to: ``(list, vec_id, vector)``."""
+def _to_lists(rows: DataFrame, graph: CentroidGraph, choose: Callable[..., tuple[np.ndarray, np.ndarray]], *limits: float) -> DataFrame:
+    """A row for each list that ``choose`` gives a vector: ``(list, vec_id, vector)``."""
     shared = rows.sparkSession.sparkContext.broadcast(graph)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 1024):
                 batch = whole.slice(at, 1024)
-                lists, away = shared.value.nearest(_matrix(batch.column(1)).astype(np.float32), count)
-                row, column = np.nonzero(away <= ratio * away[:, :1] + 1e-12)
-                yield pa.RecordBatch.from_arrays([pa.array(lists[row, column].astype(np.int32)), *(x.take(pa.array(row)) for x in batch.columns)],
-                                                 ["list", "vec_id", "vector"])
+                row, lists = choose(shared.value, _matrix(batch.column(1)).astype(np.float32), *limits)
+                for k in range(0, len(row), 8192):
+                    some = pa.array(row[k:k + 8192])
+                    yield pa.RecordBatch.from_arrays([pa.array(lists[k:k + 8192].astype(np.int32)), *(x.take(some) for x in batch.columns)],
+                                                     ["list", "vec_id", "vector"])
 
     return rows.select("vec_id", "vector").mapInArrow(run, "list int, vec_id long, vector array<double>")
 
@@ -152,11 +166,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     graph = fit(usable, settings)
     distinct = top_n_within_groups(usable.dropDuplicates(["vec_id"]), ["vector"], ["vec_id"], k + 1, ["vec_id"])
-    posted = cut_lineage(_to_lists(distinct, graph, settings.copies, settings.copy_ratio))
+    posted = cut_lineage(_to_lists(distinct, graph, CentroidGraph.posts, settings.copies, settings.copy_ratio))
     # The number of lists is bounded, so their sizes are a small table.
     blocks = posted.groupBy("list").agg(F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks"))
     dealt = posted.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    wanted = (_to_lists(asked, graph, settings.max_scanned, settings.scan_ratio).join(F.broadcast(blocks), "list")
+    wanted = (_to_lists(asked, graph, CentroidGraph.within, settings.scan_ratio, settings.near_lists).join(F.broadcast(blocks), "list")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:

@@ -124,6 +124,17 @@ def test_neighbours_match_brute_force(spark):
         assert [(r.vec_id, r.score) for r in sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)] == [(i, away[i]) for i in best]
 
 
+def test_neighbours_are_found_among_a_thousand_lists(spark):
+    rows = np.random.default_rng(4).normal(size=(10_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<double>")
+    settings = ann.Settings(list_rows=8)
+    assert len(ann.fit(ann.usable_vectors(vectors, "vec_id", "embedding"), settings).centroids) >= 1000
+    found = {(r.query_id, r.vec_id) for r in ann.nearest_neighbours(vectors, vectors.filter("vec_id % 250 = 0"), settings=settings).collect()}
+    best = {(q, int(i)) for q in range(0, 10_000, 250) for i in np.argsort(-(rows @ rows[q]))[1:11]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_audit_names_each_damaged_record(spark):
     rows = [(f"f{i % 2}", i * 700_000, i, f"record {i}") for i in range(40)]
     other = [(f, o, i, "damaged" if i == 7 else r) for f, o, i, r in rows if i != 12] + [("f1", 5, 99, None)]
