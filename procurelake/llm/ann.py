@@ -119,10 +119,10 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
 
 
 def fit(vectors: DataFrame, settings: Settings) -> CentroidGraph:
-    """The centroid graph of a sample of about ``settings.sample_rows`` vectors, drawn by a hash of the vector."""
+    """The centroid graph of a sample of about ``settings.sample_rows`` vectors, drawn by a hash of their ids, which are distinct."""
     total = vectors.count()
     share = min(1.0, settings.sample_rows / max(1, total))
-    drawn = vectors.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_003)) <= int(share * 1_000_003)).select("vector")
+    drawn = vectors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) <= int(share * 1_000_003)).select("vector")
     sample = np.array(drawn.toArrow()["vector"].to_pylist(), np.float32)
     lists = min(settings.max_lists, max(1, total // settings.list_rows), max(1, len(sample) // 8))
     return CentroidGraph.build(balanced_centroids(sample, -(-len(sample) // lists)))
@@ -164,8 +164,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     schema = "query_id long, vec_id long, score double"
     if usable.isEmpty():
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    graph = fit(usable, settings)
-    distinct = top_n_within_groups(usable.dropDuplicates(["vec_id"]), ["vector"], ["vec_id"], k + 1, ["vec_id"])
+    distinct = cut_lineage(top_n_within_groups(usable.dropDuplicates(["vec_id"]), ["vector"], ["vec_id"], k + 1, ["vec_id"])
+                           .select("vec_id", "vector"))
+    graph = fit(distinct, settings)
     posted = cut_lineage(_to_lists(distinct, graph, CentroidGraph.posts, settings.copies, settings.copy_ratio))
     # The number of lists is bounded, so their sizes are a small table.
     blocks = posted.groupBy("list").agg(F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from procurelake.llm import (ann, bpe, decontamination, language, line_chunks, repeated_bytes, secrets, simhash, warc_audit)
 
@@ -135,6 +136,17 @@ def test_neighbours_are_found_among_a_thousand_lists(spark):
     assert len(found & best) >= 0.9 * len(best)
 
 
+def test_sample_stays_small_when_one_vector_fills_the_table(spark, monkeypatch):
+    rows = np.random.default_rng(6).normal(size=(2000, 4)).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    common = table.selectExpr("embedding", "pmod(xxhash64(embedding), 1000003) as h").orderBy("h").first().embedding
+    filled = table.unionByName(spark.range(5000, 6000).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, common)).alias("embedding")))
+    sizes, build = [], ann.balanced_centroids
+    monkeypatch.setattr(ann, "balanced_centroids", lambda sample, size: sizes.append(len(sample)) or build(sample, size))
+    ann.nearest_neighbours(filled, filled.filter("vec_id = 7"), settings=ann.Settings(sample_rows=200))
+    assert 0 < sizes[0] < 400
+
+
 def test_audit_names_each_damaged_record(spark):
     rows = [(f"f{i % 2}", i * 700_000, i, f"record {i}") for i in range(40)]
     other = [(f, o, i, "damaged" if i == 7 else r) for f, o, i, r in rows if i != 12] + [("f1", 5, 99, None)]
