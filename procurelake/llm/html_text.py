@@ -2,7 +2,9 @@
 
 The blocks of a page are grouped by their path of tags from the root.  Paths whose blocks
 have much text and punctuation on average are content; the element around most of that
-content is the article, and its blocks, short ones included, are the page's text.
+content is the article, and its blocks, short ones included, are the page's text.  If it
+stands in an element marked as article or main, all blocks of that element are; if not,
+sections beside it that have content belong to the text too, however short they are.
 """
 
 from __future__ import annotations
@@ -132,10 +134,12 @@ def main_text(page: str | None) -> str:
     raw = [ratios[path] for _, path, _, _ in found]
     smooth = [sum(raw[max(0, k - 1):k + 2]) / len(raw[max(0, k - 1):k + 2]) for k in range(len(raw))]
     threshold = 0.5 * sum(smooth) / len(smooth)
+    content: set[tuple[int, ...]] = set()
     weight: dict[int, int] = defaultdict(int)
     parents: dict[int, int] = {}
     for (elements, path, text, linked), value in zip(found, smooth):
         if value >= threshold and ratios[path] >= threshold:
+            content.add(elements)
             holders = elements[:-1] or elements
             for parent, element in zip((0, *holders), holders):
                 parents[element] = parent
@@ -150,11 +154,18 @@ def main_text(page: str | None) -> str:
         holder = parents[holder]
         if weight[holder] > 1.05 * weight[article]:
             article = holder
-    # A heading beside an element that isn't marked as the article belongs to it.
-    above, tag = next((elements[:elements.index(article)], path.split("/")[elements.index(article)])
-                       for elements, path, _, _ in found if article in elements)
-    return " ".join(text for elements, path, text, _ in found
-                    if article in elements or path.endswith("/h1") and tag not in ("article", "main") and elements[-2] in above)
+    around, tags = next((elements[:elements.index(article) + 1], path.split("/"))
+                        for elements, path, _, _ in found if article in elements)
+    for mark in ("article", "main"):
+        marked = [element for element, tag in zip(around, tags) if tag == mark]
+        if marked:
+            return " ".join(text for elements, _, text, _ in found if marked[-1] in elements)
+    # Sections beside the article, or beside an element around it, that have content.
+    above = set(around)
+    sections = {next((x for x in elements if x not in above), None) for elements in content if article not in elements}
+    return " ".join(text for elements, path, text, linked in found
+                    if article in elements or path.endswith("/h1") and elements[-2] in above
+                    or 2 * linked <= len(text) and not sections.isdisjoint(elements) or elements in content)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -44,3 +44,16 @@ def test_main_text_leaves_out_menus_comments_and_notices():
     assert html_text.main_text(page) == ("Title First paragraph, with some text & more. It goes on, and on. Short. item one "
                                          "item two Another long paragraph, of words; and punctuation. Yes.")
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p> </p>") == ""
+
+
+def test_main_text_keeps_short_sections_of_long_pages():
+    # Pages made up for this test.
+    body = "".join(f"<p>Paragraph {k} of the body, with some words in it. It goes on, and on, for a while.</p>" for k in range(60))
+    parts = ("<header><h1>Title</h1></header><div class='lead'><p>The lead, in short. It says, what follows.</p></div>"
+             f"<div class='body'>{body}</div><div class='end'><h2>Last</h2><p>The closing section, in short. It ends, here.</p></div>")
+    menu = "<ul><li><a href=x>One</a></li><li><a href=y>Two</a></li></ul>"
+    marked = html_text.main_text(f"<body>{menu}<article>{parts}</article></body>")
+    assert marked.startswith("Title The lead, in short. It says, what follows. Paragraph 0 ")
+    assert marked.endswith("for a while. Last The closing section, in short. It ends, here.")
+    plain = html_text.main_text(f"<body>{menu}<div>{parts}</div></body>")
+    assert plain == marked.removeprefix("Title ")
