@@ -100,10 +100,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
             .select(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), "laid"))
     whole = with_shingles(rows.join(laid, rows["doc_id"].eqNullSafe(laid["_id"]) & (rows["row_hash"] == laid["_hash"])), "text")
     # Naming the array twice keeps the optimiser from moving its making into the loop over windows.
-    windows = cut_lineage(whole.select("doc_id", "row_hash", F.explode_outer(F.expr(
-        "transform(laid, x -> struct(x.first_word, x.n_grams, slice(grams, x.first_word + 1, least(x.n_grams, size(grams))) as grams))")).alias("w"))
+    windows = cut_lineage(whole.select("doc_id", "row_hash", F.explode_outer(F.expr("""
+        transform(laid, x -> struct(x.first_word, x.n_grams, least(x.n_grams, size(grams)) as n_window,
+                   slice(grams, x.first_word + 1, least(x.n_grams, size(grams))) as grams))""")).alias("w"))
         .select("doc_id", "row_hash", "w.*").dropDuplicates(["doc_id", "row_hash", "first_word", "n_grams"]))
-    place = ["doc_id", "row_hash", "first_word", "n_grams"]
+    # In a document shorter than the item, the window is the whole document.
+    place = ["doc_id", "row_hash", "first_word", "n_grams", "n_window"]
     pairs = candidates(with_fingerprint(windows, *place), with_fingerprint(items, "item_id", "n_grams"))
     in_window = windows.select(*place, F.explode("grams").alias("gram")).groupBy(*place, "gram").agg(F.count("*").alias("times"))
     in_item = items.select("item_id", F.explode("grams").alias("gram")).groupBy("item_id", "gram").agg(F.count("*").alias("item_times"))
@@ -111,7 +113,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     same = reduce(Column.__and__, (pairs[c].eqNullSafe(renamed[f"_{c}"]) for c in place))
     common = (pairs.join(renamed, same).join(in_item, ["item_id", "gram"]).groupBy(*place, "item_id")
               .agg(F.sum(F.least("times", "item_times")).alias("common")))
-    similarity = F.col("common") / (2 * F.col("n_grams") - F.col("common"))
+    similarity = F.col("common") / (F.col("n_window") + F.col("n_grams") - F.col("common"))
     best = (common.select("doc_id", "row_hash", "item_id", F.struct(similarity.alias("similarity"), (-F.col("first_word")).alias("place")).alias("x"))
             .filter(F.col("x.similarity") >= least_similarity).groupBy("doc_id", "row_hash", "item_id").agg(F.max("x").alias("x")))
     return best.select("doc_id", "row_hash", "item_id", (-F.col("x.place")).alias("first_word"), "x.similarity")

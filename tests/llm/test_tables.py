@@ -65,6 +65,14 @@ def test_later_passage_is_cut_and_the_first_stays(docs, none):
     assert line_chunks.drop_repeated_chunks(none).count() == 0
 
 
+def test_item_is_found_in_a_document_shorter_than_itself(spark):
+    words = prose(54).split()
+    docs = spark.createDataFrame([(1, " ".join(words[:46])), (2, " ".join(words[:40]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = [(r.doc_id, r.first_word, r.similarity) for r in decontamination.find_benchmark_items(docs, items).collect()]
+    assert found == [(1, 0, pytest.approx(42 / 50))]
+
+
 def test_changed_benchmark_item_is_found_and_clean_documents_stay(spark, docs, none):
     words = TEXTS[6].split()[40:100]
     words[30] = "changed"
