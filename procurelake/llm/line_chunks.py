@@ -1,8 +1,8 @@
 """Removal of multi-line passages that are repeated anywhere in the corpus.
 
-A text's lines are cut into chunks where a rolling hash over the line hashes has a local
-minimum.  The cut depends on the neighbouring lines alone, so a passage is cut alike
-wherever it stands.  Chunks have two lines at least, three on average.
+A hash rolls over each text's lines with a window of two.  A passage of two or more lines is
+repeated exactly if each of its pairs of adjacent lines is, so all of it is found wherever it
+stands and whatever surrounds it, also where only a part of it is repeated elsewhere.
 """
 
 from __future__ import annotations
@@ -14,62 +14,59 @@ from procurelake.llm.tables import read
 from procurelake.session import cut_lineage
 
 
-def line_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, row_hash, start, n_lines, chunk)``: the multi-line chunks of every text.
+def line_pairs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(doc_id, row_hash, start, hash)``: the pairs of adjacent lines of every text, by the first one's place.
 
     Each step reads arrays that the step before has made, so its cost stays in proportion to the text.
     The outer explode keeps the optimiser from making them a second time for a filter.
     """
     several = docs.filter(F.contains(text_column, F.lit("\n")))
-    lines = several.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("row_hash"),
-                        F.split(text_column, "\n").alias("lines"))
-    hashed = lines.withColumn("hashes", F.expr("transform(lines, x -> xxhash64(x))"))
-    rolled = hashed.withColumn("rolling", F.expr("transform(hashes, (h, i) -> xxhash64(get(hashes, i - 1), h))"))
-    cut = rolled.withColumn("starts", F.expr("""
-        concat(array(0), filter(sequence(1, size(rolling) - 1),
-               i -> i > 1 and rolling[i] < rolling[i - 1] and rolling[i] <= get(rolling, i + 1)))"""))
-    chunks = cut.select("doc_id", "row_hash", F.explode_outer(F.expr("""
-        transform(starts, (s, k) -> struct(s as start, coalesce(get(starts, k + 1), size(lines)) - s as n_lines,
-                  array_join(slice(lines, s + 1, coalesce(get(starts, k + 1), size(lines)) - s), '\n') as chunk))""")).alias("c"))
-    return chunks.select("doc_id", "row_hash", "c.*").filter("n_lines > 1")
+    hashed = several.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("row_hash"),
+                            F.transform(F.split(text_column, "\n"), lambda x: F.xxhash64(x)).alias("hashes"))
+    rolled = hashed.withColumn("rolling", F.expr("transform(slice(hashes, 2, size(hashes) - 1), (h, i) -> xxhash64(hashes[i], h))"))
+    return rolled.select("doc_id", "row_hash", F.posexplode_outer("rolling").alias("start", "hash"))
 
 
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """``(doc_id, row_hash, start, n_lines)`` of all but the first occurrence of each repeated chunk.
+def repeated_pairs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(doc_id, row_hash, start)`` of all but the first occurrence of each repeated pair of lines.
 
-    Hashes find the candidates; the chunks' own bytes decide.  First is the smallest
-    ``(doc_id, row_hash, start)``.
+    Hashes find the candidates, and only their lines are read again; the lines' own bytes
+    decide.  First is the smallest ``(doc_id, row_hash, start)``.
     """
-    keyed = chunks.withColumn("hash", F.xxhash64("chunk"))
-    shared = keyed.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
+    pairs = line_pairs(docs, id_column, text_column)
+    shared = pairs.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
+    starts = (pairs.join(shared, "hash", "left_semi").groupBy("doc_id", "row_hash").agg(F.collect_set("start").alias("starts"))
+              .select(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), "starts"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("row_hash"), F.col(text_column).alias("text"))
+    lines = (texts.join(starts, texts["doc_id"].eqNullSafe(starts["_id"]) & (texts["row_hash"] == starts["_hash"]))
+             .select("doc_id", "row_hash", "starts", F.split("text", "\n").alias("lines")))
+    candidates = cut_lineage(lines.select("doc_id", "row_hash", F.explode_outer(F.expr(
+        "transform(starts, s -> struct(s as start, concat(lines[s], '\n', lines[s + 1]) as pair))")).alias("p")).select("doc_id", "row_hash", "p.*"))
     place = F.struct("doc_id", "row_hash", "start")
-    candidates = cut_lineage(keyed.join(shared, "hash", "left_semi"))
-    first = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
-    return (candidates.join(first, ["hash", "chunk"]).filter(place != F.col("first"))
-            .select("doc_id", "row_hash", "start", "n_lines"))
+    first = candidates.groupBy("pair").agg(F.min(place).alias("first"))
+    return candidates.join(first, "pair").filter(place != F.col("first")).select("doc_id", "row_hash", "start")
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with later occurrences of repeated multi-line chunks cut from the text, and ``lines_removed``.
+    """``docs`` with later occurrences of repeated passages of two or more lines cut from the text, and ``lines_removed``.
 
-    All other columns and all rows stay; a text can become empty.  Null texts stay null,
-    texts of one line stay whole, and rows that repeat both id and text count as one
-    document.  An empty table gives an empty result.
+    Every line keeps its first occurrence.  All other columns and all rows stay; a text can
+    become empty.  Null texts stay null, texts of one line stay whole, and rows that repeat
+    both id and text count as one document.  An empty table gives an empty result.
     """
-    removed = (repeated_chunks(line_chunks(docs, id_column, text_column)).distinct().groupBy("doc_id", "row_hash")
-               .agg(F.sort_array(F.collect_list(F.struct("start", "n_lines"))).alias("_cuts"))
+    removed = (repeated_pairs(docs, id_column, text_column).groupBy("doc_id", "row_hash")
+               .agg(F.sort_array(F.collect_set("start")).alias("_cuts"))
                .select(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), "_cuts"))
     joined = docs.join(removed, docs[id_column].cast("long").eqNullSafe(removed["_id"])
                        & (F.xxhash64(docs[text_column]) == removed["_hash"]), "left")
     lines = joined.withColumn("_lines", F.when(F.col("_cuts").isNotNull(), F.split(text_column, "\n")))
-    # What stays are the lines between one cut's end and the next cut's start.
+    # What stays are the lines between the end of one pair and the start of the next; pairs can overlap.
     kept = F.expr("""array_join(flatten(concat(
-        array(slice(_lines, 1, _cuts[0].start)),
-        transform(_cuts, (c, k) -> slice(_lines, c.start + c.n_lines + 1,
-                  coalesce(get(_cuts, k + 1).start, size(_lines)) - c.start - c.n_lines)))), '\n')""")
+        array(slice(_lines, 1, _cuts[0])),
+        transform(_cuts, (c, k) -> slice(_lines, c + 3, greatest(0, coalesce(get(_cuts, k + 1), size(_lines)) - c - 2))))), '\n')""")
+    gone = F.expr("aggregate(transform(_cuts, (c, k) -> least(2, coalesce(get(_cuts, k + 1) - c, 2))), 0L, (n, x) -> n + x)")
     return lines.select(*(F.when(F.col("_cuts").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_column else F.col(c)
-                          for c in docs.columns),
-                        F.coalesce(F.expr("aggregate(_cuts, 0L, (n, c) -> n + c.n_lines)"), F.lit(0)).alias("lines_removed"))
+                          for c in docs.columns), F.coalesce(gone, F.lit(0)).alias("lines_removed"))
 
 
 def line_chunks_query(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,14 @@ def test_later_passage_is_cut_and_the_first_stays(docs, none):
     assert line_chunks.drop_repeated_chunks(none).count() == 0
 
 
+def test_short_passages_are_cut_whole_among_other_lines(spark):
+    a, b, c, d, e = (prose(12) for _ in range(5))
+    texts = [[prose(9), a, b, c, d, e, prose(9)], [prose(9), b, c, prose(9)], [prose(9), a, b, c, d, e, prose(9)], [a, prose(9), d, e], [c, prose(9), c]]
+    table = spark.createDataFrame([(k, "\n".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.text.split("\n"), r.lines_removed) for r in line_chunks.drop_repeated_chunks(table).collect()}
+    assert found == {0: (texts[0], 0), 1: ([texts[1][0], texts[1][3]], 2), 2: ([texts[2][0], texts[2][6]], 5), 3: (texts[3][:2], 2), 4: (texts[4], 0)}
+
+
 def test_item_is_found_in_a_document_shorter_than_itself(spark):
     words = prose(54).split()
     docs = spark.createDataFrame([(1, " ".join(words[:46])), (2, " ".join(words[:40]))], "doc_id long, text string")
