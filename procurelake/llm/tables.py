@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_ROWS = 500
+PART_BYTES = 1 << 22
 
 
 def read(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame:
@@ -23,3 +24,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of ``SLICE_ROWS`` rows, so a task's own arrays stay small."""
     return (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, len(batch), SLICE_ROWS))
+
+
+def words(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text between white space, about ``PART_BYTES`` of it at a time."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + PART_BYTES)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
