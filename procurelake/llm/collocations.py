@@ -27,6 +27,8 @@ from procurelake.session import cut_lineage
 
 LEAST = 30
 TOP = 2000
+#: The first score floor is one that so many times the phrases wanted reach as pairs; many of those are parts of longer phrases.
+FIRST_WAVE = 4
 SCALE = 2_000_000
 #: A phrase goes if a longer one around it has this share, in per cent, of its occurrences.
 COVERED = 80
@@ -225,7 +227,7 @@ def collocations(docs: DataFrame, lang_column: str = "lang", text_column: str =
     words = counted.filter("phrase is not null")
     found = _counts(texts, 2, _filter(words.withColumn("mark", F.lit(STARTS + ENDS)))).filter(F.col("f") >= least)
     pairs = cut_lineage(_scored(found, words, 2))
-    settled, open_pairs, width = [], pairs, top
+    settled, open_pairs, width = [], pairs, FIRST_WAVE * top
     while not open_pairs.isEmpty():
         floors = cut_lineage(_floors(open_pairs, width))
         reached = cut_lineage(_wave(texts, words, open_pairs, floors, least))
