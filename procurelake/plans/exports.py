@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import re
+import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions.codes import method_label, not_deleted, xml_type_label
 from procurelake.operators.children import child_count, empty_if_null, nest, restrict_to
-from procurelake.operators.sinks import stored_rows
 from procurelake.operators.windowing import in_window, ts
-from procurelake.plans.client_feed import assign_batches, read_feed_inputs, write_batch_files, write_json_batches
-from procurelake.plans.delivery import append_log, export_watermark
+from procurelake.plans import export_runs
+from procurelake.plans.client_feed import assign_batches, read_feed_inputs, write_json_batches
+from procurelake.session import checkpoint_dir
 from procurelake.sources.store import read_table
 
 XML_SINCE = "2024-06-01 00:00:00"
 XML_UNTIL = "2024-12-31 00:00:00"
-LOG_COLUMNS = "id string, posting_ids long, created_time timestamp_ntz, script_name string, window_end timestamp_ntz"
 
 # Labelled fields of the plain-text summary, in print order: (label, column).
 SUMMARY_FIELDS = [
@@ -43,11 +43,25 @@ def render_summary(tender: DataFrame) -> DataFrame:
     return labelled.select("posting_id", summary_text(labelled).alias("summary"))
 
 
+def xml_candidates(tender: DataFrame, since, until) -> DataFrame:
+    """The published notices of a source that changed in the window."""
+    return tender.filter(F.col("script_name").isNotNull() & (F.col("is_published") == F.lit(True))
+                         & in_window("update_date", since, until) & not_deleted())
+
+
 def xml_feed(tender, customers, lots, awards, cpvs, attachments, since=XML_SINCE, until=XML_UNTIL,
              batch_size: int = 500) -> DataFrame:
     """XML documents of notices changed after the watermark, with counts and batch numbers."""
-    picked = tender.filter(F.col("script_name").isNotNull() & (F.col("is_published") == F.lit(True))
-                           & in_window("update_date", since, until) & not_deleted())
+    keys = xml_candidates(tender, since, until).select("posting_id", "script_name", F.lit(False).alias("_has_lots"))
+    numbered = assign_batches(keys, batch_size).select("posting_id", "batch_no")
+    batched = xml_documents(tender, customers, lots, awards, cpvs, attachments, since, until).join(numbered, "posting_id")
+    return batched.select("posting_id", "script_name", "type_label", "method_label", "n_cpvs", "n_lots",
+                          "batch_no", "document")
+
+
+def xml_documents(tender, customers, lots, awards, cpvs, attachments, since, until) -> DataFrame:
+    """XML documents of the notices that changed in the window, with counts."""
+    picked = xml_candidates(tender, since, until)
     ids = picked.select("posting_id")
     customers, lots, awards, cpvs, attachments = (restrict_to(t, ids) for t in (customers, lots, awards, cpvs,
                                                                                   attachments))
@@ -86,17 +100,12 @@ def xml_feed(tender, customers, lots, awards, cpvs, attachments, since=XML_SINCE
         F.col("notice_deadline").cast("string").alias("deadline"), summary_text(doc).alias("summary"),
         empty_if_null("cpvs").alias("cpvs"), empty_if_null("lots").alias("lots"),
         empty_if_null("contacts").alias("contacts"), empty_if_null("documents").alias("documents"))
-    out = doc.select(
+    return doc.select(
         "posting_id", "script_name", F.col("_type_label").alias("type_label"),
         F.col("_method_label").alias("method_label"),
         F.coalesce("n_cpvs", F.lit(0)).cast("bigint").alias("n_cpvs"),
         F.coalesce("n_lots", F.lit(0)).cast("bigint").alias("n_lots"),
         F.to_xml(body, {"rowTag": "notice", "nullValue": ""}).alias("document"))
-    keys = picked.select("posting_id", "script_name", F.lit(False).alias("_has_lots"))
-    numbered = assign_batches(keys, batch_size).select("posting_id", "batch_no")
-    batched = out.join(numbered, "posting_id")
-    return batched.select("posting_id", "script_name", "type_label", "method_label", "n_cpvs", "n_lots",
-                          "batch_no", "document")
 
 
 def full_export(tender, customers, lots, awards, cpvs, attachments, first_day="2024-02-01",
@@ -191,25 +200,55 @@ FROM t LEFT JOIN b USING (posting_id) LEFT JOIN c USING (posting_id) LEFT JOIN a
 """
 
 
+def _xml_files(feed: DataFrame) -> DataFrame:
+    return export_runs.batch_files(feed, F.concat(F.lit("<notices>"), F.array_join("documents", ""), F.lit("</notices>")))
+
+
 def export_xml_feed(spark: SparkSession, root: str, out_dir: str, log_dir: str, until=XML_UNTIL,
                     as_of: str | None = None) -> None:
     """Incremental XML export: files per source batch in a folder for the window's end, then the log.
 
-    The window starts where the last logged one ended.  The log is appended only
-    after every file is written, so a failed run leaves it unchanged and the next
-    run retries the same window.
+    The window starts where the last logged one ended.  A failed run leaves no trace in
+    the log that counts, and the next run takes the same window again.
     """
-    since = None
-    if (log := stored_rows(spark.createDataFrame([], LOG_COLUMNS), log_dir)) is not None:
-        since = export_watermark(log).first().watermark
+    since = export_runs.next_start(spark, log_dir)
     feed = xml_feed(*read_feed_inputs(spark, root), since=since, until=until)
-    files = (feed.groupBy("script_name", "batch_no")
-             .agg(F.sort_array(F.collect_list(F.struct("posting_id", "document"))).alias("_docs"))
-             .select("script_name", "batch_no", F.concat(
-                 F.lit("<notices>"), F.array_join(F.transform("_docs", lambda d: d["document"]), ""),
-                 F.lit("</notices>")).alias("value")))
-    write_batch_files(files, f"{out_dir}/until={re.sub('[^0-9]', '', str(until))}")
-    append_log(feed, log_dir, as_of or until, until)
+    export_runs.export_windows(_xml_files(feed.withColumn("until", ts(until))), [(since, until)], out_dir, log_dir, as_of)
+
+
+def catch_up(spark: SparkSession, root: str, out_dir: str, log_dir: str, start, run_times: list[dt.datetime],
+             batch_size: int = 500) -> None:
+    """Makes up for missed XML exports: one window for each of ``run_times``, in one pass over the store.
+
+    The first window starts where the last logged one ended, or at ``start`` if the log is empty; each
+    further one starts at the end of the one before.  Times that the log is past already are left
+    out, so repeating the job exports nothing twice.  A time at which no run succeeded is
+    not listed; its changes go into the next window.
+    """
+    since = export_runs.next_start(spark, log_dir, start)
+    ends = sorted(t for t in run_times if t > since)
+    if not ends:
+        return
+    inputs = read_feed_inputs(spark, root)
+    until = F.array_min(F.filter(F.array(*map(ts, ends)), lambda end: end >= F.col("update_date"))).alias("until")
+    keys = xml_candidates(inputs[0], since, ends[-1]).select("posting_id", "script_name", until, F.lit(False).alias("_has_lots"))
+    numbered = assign_batches(keys, batch_size, groups=("until", "script_name")).select("posting_id", "until", "batch_no")
+    feed = xml_documents(*inputs, since, ends[-1]).join(numbered, "posting_id")
+    export_runs.export_windows(_xml_files(feed), list(zip([since, *ends], ends)), out_dir, log_dir)
+
+
+def export_catch_up(spark: SparkSession, root: str, start=dt.datetime(2024, 5, 31, 0, 30), days: int = 30,
+                    failed=(dt.date(2024, 6, 10), dt.date(2024, 6, 11))) -> DataFrame:
+    """What a month of nightly XML exports sends, two of which fail: every notice with its run and the window's start.
+
+    Files and log go to a new folder in the shared checkpoint folder.
+    """
+    folder = f"{checkpoint_dir(spark)}/xml-exports-{uuid4().hex}"
+    nights = [start + dt.timedelta(days=k) for k in range(1, days + 1)]
+    catch_up(spark, root, f"{folder}/files", f"{folder}/log", start, [t for t in nights if t.date() not in failed])
+    runs = export_runs.finished_runs(spark, f"{folder}/log").select("since", F.col("until").alias("window_end"))
+    return export_runs.exported_notices(spark, f"{folder}/log").join(runs, "window_end").select(
+        F.col("posting_ids").alias("posting_id"), "script_name", F.col("window_end").alias("run_at"), "since")
 
 
 def write_full_export(records: DataFrame, out_dir: str, batch_size: int = 500) -> None:
@@ -217,3 +256,14 @@ def write_full_export(records: DataFrame, out_dir: str, batch_size: int = 500) -
     keys = records.select("posting_id", "script_name", F.lit(False).alias("_has_lots"))
     numbered = assign_batches(keys, batch_size).select("posting_id", "batch_no", F.col("_doc_no").alias("doc_no"))
     write_json_batches(records.join(numbered, "posting_id"), out_dir)
+
+
+#: Notices by the first successful run after their change; runs failed on the nights of 10 and 11 June.
+EXPORT_CATCH_UP_SQL = """
+WITH runs AS (SELECT run_at, lag(run_at, 1, TIMESTAMP '2024-05-31 00:30:00') OVER (ORDER BY run_at) AS since
+              FROM (SELECT unnest(generate_series(TIMESTAMP '2024-06-01 00:30:00', TIMESTAMP '2024-06-30 00:30:00', INTERVAL 1 DAY)) AS run_at)
+              WHERE CAST(run_at AS DATE) NOT IN (DATE '2024-06-10', DATE '2024-06-11'))
+SELECT t.posting_id, t.script_name, r.run_at, r.since
+FROM tender t JOIN runs r ON t.update_date > r.since AND t.update_date <= r.run_at
+WHERE t.script_name IS NOT NULL AND t.is_published AND (t.completed_steps IS NULL OR lower(t.completed_steps) <> 'deleted')
+"""
