@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 #: How the tokenizer splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What the pattern takes for white space; Python's ``str.isspace`` differs.
+SPACE = re.compile(r"[\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]")
 PART_CHARS = 1 << 15
 
 
@@ -65,7 +68,8 @@ class Codec:
                         start -= 1
             middle = self.encode(text)
             fits_left = start == 0 or len(middle) and middle[0] == left[start]
-            fits_right = end == len(right) or len(middle) and middle[-1] == right[end - 1]
+            # White space splits by what follows it, which the window's end does not show.
+            fits_right = end == len(right) or len(middle) and middle[-1] == right[end - 1] and not SPACE.match(text[-1])
             if fits_left and fits_right:
                 return np.concatenate([left[:start], middle, right[end:]])
             window *= 2

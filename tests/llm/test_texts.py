@@ -1,9 +1,11 @@
 """Text operators on one thread: brute force, round trips and made-up pages."""
 
+import os
 import random
 
 import numpy as np
 import pytest
+import tokenizers
 import xxhash
 
 from procurelake.llm import bpe, html_text, simhash
@@ -34,6 +36,18 @@ def test_joined_parts_equal_the_encoding_of_the_whole():
         assert codec.decode(ids) == text
 
 
+def test_joined_parts_equal_the_tokenizers_library_around_white_space():
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    codec, rng = bpe.codec(bpe.rank_file()), random.Random(6)
+    space = [chr(i) for i in range(0x3001) if bpe.SPACE.match(chr(i))]
+    assert len(space) == 25
+    for _ in range(4000):
+        chosen = [*rng.sample(space, 3), " ", "\x85", *rng.sample(["a", "the", "'s", "'", "99", "²", "!!", "🙂"], 2)]
+        text = "".join(rng.choice(chosen) for _ in range(rng.randint(2, 40)))
+        ids = codec.join_all([codec.encode(part) for part in bpe.cut(text, rng.randint(1, 9))])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_main_text_leaves_out_menus_comments_and_notices():
     # A page made up for this test.
     page = """<body><div id="menu"><a href=x>One</a></div><div class="content has-sidebar"><h1>Title</h1><div class=body>
