@@ -3,22 +3,27 @@
 A row is dropped when another row with the same (script_name, notice_no) was
 crawled earlier (or at the same time with a smaller position) at most
 ``horizon`` before it.  The nearest earlier row decides, so the batch form is a
-``lag`` per key, and the streaming form keeps per key only the rows that the
-watermark has not passed yet plus the last decided crawl time, evicting the
-key once the horizon has gone by.
+``lag`` per key.  The streaming form keeps per key only the rows that the
+watermark has not passed yet and the last decided crawl time.  A timer of event time
+decides rows as soon as the watermark passes them, and drops the key once the horizon
+has gone by.  When the input ends, closing rows with a far later time decide what is left.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from procurelake.operators.numbering import previous_in_order
-from procurelake.sources.store import read_table
+from procurelake.session import checkpoint_dir
 
 HORIZON_DAYS = 7
+#: The time of the rows that close the input; no listing is that late.
+END = "2200-01-01 00:00:00"
 KEY = ["script_name", "notice_no"]
 OUT = ["script_name", "crawled_at", "position", "notice_no"]
 
@@ -39,36 +44,28 @@ def dedupe_batch(listing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
 
 def _decide(horizon: pd.Timedelta):
     def fn(key, batches, state):
-        last = None
-        pending = []
+        last, kept, pending = None, False, []
         if state.exists:
-            last_s, pending_rows = state.get
-            last = pd.Timestamp(last_s) if last_s is not None else None
-            pending = list(pending_rows)
+            last, kept, rows = state.get
+            last, pending = None if last is None else (pd.Timestamp(last[0]), last[1]), [(pd.Timestamp(t), p) for t, p in rows]
         for pdf in batches:
             pending += [(r.crawled_at, int(r.position)) for r in pdf.itertuples(index=False)]
-        wm = state.getCurrentWatermarkMs()
-        limit = pd.Timestamp(wm, unit="ms") if wm and wm > 0 else None
-        pending.sort()
-        out, keep = [], []
-        for ts, pos in pending:
-            ts = pd.Timestamp(ts)
-            if limit is not None and ts <= limit:
-                if last is None or last < ts - horizon:
-                    out.append((key[0], ts, pos, key[1]))
-                last = ts
-            else:
-                keep.append((ts, pos))
-        still_needed = last is not None and (limit is None or last + horizon > limit)
-        if keep or still_needed:
-            state.update((None if last is None else last.to_pydatetime(),
-                          [(t.to_pydatetime(), p) for t, p in keep]))
-            anchors = [t for t, _ in keep] + ([last] if last is not None else [])
-            due = int((max(anchors) + horizon).timestamp() * 1000) + 1
-            state.setTimeoutTimestamp(max(due, (wm or 0) + 1))
+        passed = pd.Timestamp(max(0, state.getCurrentWatermarkMs()), unit="ms")
+        due, waiting = [row for row in pending if row[0] <= passed], [row for row in pending if row[0] > passed]
+        out = []
+        for row in sorted(due):
+            # Rows with equal time and position are decided alike.
+            kept = kept if row == last else last is None or last[0] < row[0] - horizon
+            last = row
+            if kept:
+                out.append((key[0], row[0], row[1], key[1]))
+        if waiting or last is not None and last[0] + horizon > passed:
+            state.update((None if last is None else (last[0].to_pydatetime(), last[1]), kept, [(t.to_pydatetime(), p) for t, p in waiting]))
+            timer = min(waiting)[0] if waiting else last[0] + horizon
+            state.setTimeoutTimestamp(int(timer.timestamp() * 1000) + 1)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(out, columns=["script_name", "crawled_at", "position", "notice_no"])
+        yield pd.DataFrame(out, columns=OUT)
     return fn
 
 
@@ -81,18 +78,40 @@ def dedupe_stream(stream: DataFrame, horizon_days: int = HORIZON_DAYS, lateness:
     horizon = pd.Timedelta(days=horizon_days)
     timed = stream.withColumn("crawled_at", F.col("crawled_at").cast("timestamp")) \
         .withWatermark("crawled_at", lateness)
+    timed = timed.filter(F.col("crawled_at") < F.lit(END).cast("timestamp"))
     numbered = timed.filter(F.col("notice_no").isNotNull()).select(*OUT)
     decided = numbered.groupBy(*KEY).applyInPandasWithState(
         _decide(horizon), outputStructType="script_name string, crawled_at timestamp, position long, notice_no string",
-        stateStructType="last timestamp, pending array<struct<t:timestamp, p:long>>",
+        stateStructType="last struct<t:timestamp, p:long>, kept boolean, pending array<struct<t:timestamp, p:long>>",
         outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
     unnumbered = timed.filter(F.col("notice_no").isNull()).select(*OUT)
     return decided.unionByName(unnumbered)
 
 
+def run_dedupe(spark: SparkSession, rows_path: str, folder: str, close: bool = False, **options) -> None:
+    """Takes all rows that have come to ``rows_path`` since the last run and appends the decided ones to ``<folder>/rows``.
+
+    Progress is kept in ``folder``, so a stopped run is resumed.  ``close`` ends the input: the closing
+    rows move the watermark past all others, and every row that still waits is decided.
+    """
+    schema = "script_name string, crawled_at timestamp_ntz, position bigint, notice_no string"
+    ends = spark.createDataFrame([("", END, 0, "end"), ("", END, 0, None)] if close else [], "a string, b string, c long, d string") \
+        .select(F.col("a").alias("script_name"), F.col("b").cast("timestamp_ntz").alias("crawled_at"), F.col("c").alias("position"), F.col("d").alias("notice_no"))
+    if close:  # what has come so far is taken first: once the input is closed, rows are late
+        run_dedupe(spark, rows_path, folder, **options)
+    ends.write.mode("append").parquet(f"{folder}/ends")
+    stream = spark.readStream.schema(schema).options(**options).parquet(rows_path)
+    closing = spark.readStream.schema(schema).parquet(f"{folder}/ends")
+    (dedupe_stream(stream.select(*OUT).unionByName(closing)).writeStream.format("parquet").option("path", f"{folder}/rows")
+     .option("checkpointLocation", f"{folder}/progress").outputMode("append").trigger(availableNow=True).start().awaitTermination())
+
+
 def dedupe_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated listing over the whole table (batch form of the stream)."""
-    return dedupe_batch(read_table(spark, root, "listing_rows"))
+    """The listing rows that are new within the horizon, read as a stream that ends with the table."""
+    folder = f"{checkpoint_dir(spark)}/dedupe-{uuid4().hex}"
+    # The stream takes a folder or a pattern; this one fits a table of one file as well.
+    run_dedupe(spark, f"{root}/listing_rows.parque[t]", folder, close=True)
+    return spark.read.parquet(f"{folder}/rows").select("script_name", F.col("crawled_at").cast("timestamp_ntz").alias("crawled_at"), "position", "notice_no")
 
 
 DEDUPE_STREAM_SQL = """

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from procurelake.streaming import dedupe, intake
 from procurelake.plans.intake import intake_notices
@@ -13,6 +14,21 @@ def test_dedupe_batch_matches_sql(spark, folder):
     assert_same(dedupe.dedupe_stream_job(spark, root), duck_rows(root, dedupe.DEDUPE_STREAM_SQL))
 
 
+def test_a_stopped_stream_goes_on_where_it_was(spark, tmp_path):
+    table = spark.read.parquet(data_dir("odd") + "/listing_rows.parquet").select(*dedupe.OUT)
+    want = dedupe.dedupe_batch(table).collect()
+    source, folder = str(tmp_path / "listing"), str(tmp_path / "run")
+    # Rows come a month at a time, in no order within the month.
+    for month in range(1, 13):
+        table.filter(F.month("crawled_at") == month).orderBy(F.rand(3)).coalesce(2).write.mode("append").parquet(source)
+        if month in (3, 7):
+            dedupe.run_dedupe(spark, source, folder, maxFilesPerTrigger=8)
+    dedupe.run_dedupe(spark, source, folder, close=True)
+    dedupe.run_dedupe(spark, source, folder)
+    got = spark.read.parquet(f"{folder}/rows").withColumn("crawled_at", F.col("crawled_at").cast("timestamp_ntz"))
+    assert_same(got.select(*dedupe.OUT), want)
+
+
 def test_intake_stream_survives_restarts(spark, tmp_path):
     root = data_dir("odd")
     inbox = spark.read.parquet(root + "/notice_inbox.parquet").orderBy("modified_time").collect()
