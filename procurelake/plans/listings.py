@@ -17,7 +17,7 @@ from procurelake.functions.parsing import first_number, quantity_unit
 from procurelake.functions.rules import (alternation, any_keyword, collect_rules, first_keyword,
                                          value_of)
 from procurelake.functions.text import clean_body
-from procurelake.operators.numbering import running_counts, top_n_within_groups
+from procurelake.operators.numbering import number_within_groups, running_counts, top_n_within_groups
 from procurelake.sources.crosswalks import cached_crosswalks, lookup, rules
 from procurelake.sources.store import read_table
 
@@ -398,9 +398,12 @@ def ingest_listings(listing: DataFrame, tender: DataFrame, crosswalk_table: Data
               .when(F.coalesce(F.length(title), F.lit(0)) < 5, "short_title"))
     flagged = dated.withColumn("reject_reason", reason).withColumn("notice_title", title)
     candidates = flagged.filter(F.col("reject_reason").isNull())
-    capped = cap_per_source(candidates, cap)
-    over_cap = candidates.join(capped.select(*ROW_KEY, "rank"), ROW_KEY, "left_anti") \
-        .withColumn("reject_reason", F.lit("over_cap"))
+    # Every candidate is ranked once, so kept and rejected rows are all rows, repeated ones included.
+    ranked = number_within_groups(
+        candidates.withColumn("_run_day", F.to_date("crawled_at")), ["script_name", "_run_day"],
+        ["position", "crawled_at", F.xxhash64(*listing.columns)], "rank", bucket_col=F.floor(F.col("position") / 4096)).drop("_run_day")
+    capped = ranked.filter(F.col("rank") <= cap)
+    over_cap = ranked.filter(F.col("rank") > cap).withColumn("reject_reason", F.lit("over_cap"))
     typed = flag_cancellations(classify_notices(capped, crosswalk_table), crosswalk_table)
     amounts = scale_amounts(parse_amounts(typed, crosswalk_table), crosswalk_table)
     kept = amounts.select(
