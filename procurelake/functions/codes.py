@@ -67,3 +67,9 @@ def not_deleted(completed_steps="completed_steps") -> Column:
     """True unless completed_steps says deleted, in any case; null counts as not deleted."""
     s = _as_col(completed_steps)
     return s.isNull() | (F.lower(s) != "deleted")
+
+
+def cpv_code(code) -> Column:
+    """The eight digits of a CPV code as stored, without its check digit and with a lost leading zero; null for other texts."""
+    digits = F.regexp_extract(F.trim(_as_col(code)), r"^([0-9]{7,8})(?:-[0-9])?$", 1)
+    return F.when(digits != "", F.lpad(digits, 8, "0"))
