@@ -6,13 +6,14 @@ The models are fitted on a bounded sample of labelled rows; every whole text is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
     "baltic": ("lt", "lv"),
 }
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Lower-cases ASCII letters and turns all other ASCII characters into spaces.
 LETTERS_ONLY = bytes(c if c > 127 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
@@ -167,13 +168,19 @@ def language_query(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, all columns kept; null texts and texts without a letter go."""
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text_column: str = "text", lang_column: str | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, all columns kept; null texts and texts without a letter go.
+
+    ``lang_column``, if given, is set to the language found.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    at = docs.columns.index(text_column)
+    at, to = docs.columns.index(text_column), lang_column and docs.columns.index(lang_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array((shared.value.predict(x.as_py())[0] != UNKNOWN for x in batch.column(at)), pa.bool_()))
+            found = pa.array([shared.value.predict(x.as_py())[0] for x in batch.column(at)], pa.string())
+            if to is not None:
+                batch = batch.set_column(to, batch.schema.field(to), found)
+            yield batch.filter(pc.not_equal(found, UNKNOWN))
 
     return docs.mapInArrow(run, docs.schema)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm.tables import read
+from procurelake.llm.tables import read, spread
 from procurelake.operators.components import connected_components
 from procurelake.session import cut_lineage
 
@@ -89,7 +89,7 @@ def _ball(radius: int) -> Column:
 
 
 def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(node, key)`` pairs of fingerprints at most ``max_bits`` (3, 2 or 1) bits apart that connect
+    """``(node, key)`` pairs of fingerprints at most ``max_bits`` bits apart, which must be 3, that connect
     every such pair.
 
     Words of even parity are the meeting points.  A fingerprint of even parity emits
@@ -101,7 +101,8 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if max_bits != 3:
         raise ValueError("the meeting words are laid out for three differing bits")
-    near = cut_lineage(_with_partners(distinct, max_bits))
+    # Each row becomes up to 2,017, so they are dealt out over all tasks first.
+    near = cut_lineage(spread(_with_partners(distinct, max_bits), "fp"))
     odd = F.bit_count("fp") % 2 == 1
     emitted = (near.filter(~odd).select("fp", F.lit(0).alias("off"), F.col("fp").alias("word"))
                .unionByName(near.filter(odd).select("fp", F.lit(1).alias("off"), F.explode(_ball(1)).alias("flip"))
