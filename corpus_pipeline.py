@@ -12,8 +12,8 @@ from procurelake.session import checkpoint_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in which a language can be recognised."""
-    return language.drop_unidentified(docs, language.fit_on_documents(docs))
+    """Documents in which a language can be recognised, labelled with it."""
+    return language.drop_unidentified(docs, language.fit_on_documents(docs), lang_column="lang")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
