@@ -229,18 +229,27 @@ def cpv_code_array(text: Column) -> Column:
 CRITERION = r"^(.*):\s*([0-9]+)$"
 
 
-def extract_criteria(listing: DataFrame) -> DataFrame:
-    rows = listing.filter(F.col("criteria_text").isNotNull())
-    parts = F.transform(F.split(F.col("criteria_text"), ";"), lambda p: F.trim(p))
+def criteria_items(text: Column) -> Column:
+    """``(title, weight)`` of each criterion: the parts that read 'title: number', else the whole text without a weight."""
+    parts = F.transform(F.split(text, ";"), lambda p: F.trim(p))
     pairs = F.filter(parts, lambda p: p.rlike(CRITERION))
-    items = F.when(F.size(pairs) > 0, F.transform(pairs, lambda p: F.struct(
+    return F.when(F.size(pairs) > 0, F.transform(pairs, lambda p: F.struct(
         F.trim(F.regexp_extract(p, CRITERION, 1)).alias("title"),
         F.regexp_extract(p, CRITERION, 2).try_cast("bigint").alias("weight")))).otherwise(
-        F.array(F.struct(F.trim(F.col("criteria_text")).alias("title"), F.lit(None).cast("bigint").alias("weight"))))
-    out = rows.select(*ROW_KEY, F.posexplode(items).alias("_i", "c")).select(
+        F.array(F.struct(F.trim(text).alias("title"), F.lit(None).cast("bigint").alias("weight"))))
+
+
+def is_price(title: Column) -> Column:
+    """Whether a criterion is about the price."""
+    return F.lower(title).contains("price") | F.lower(title).contains("cost")
+
+
+def extract_criteria(listing: DataFrame) -> DataFrame:
+    rows = listing.filter(F.col("criteria_text").isNotNull())
+    out = rows.select(*ROW_KEY, F.posexplode(criteria_items(F.col("criteria_text"))).alias("_i", "c")).select(
         *ROW_KEY, (F.col("_i") + 1).cast("int").alias("crit_no"), F.col("c.title").alias("title"),
         F.col("c.weight").alias("weight"))
-    return out.withColumn("is_price", F.lower("title").contains("price") | F.lower("title").contains("cost"))
+    return out.withColumn("is_price", is_price(F.col("title")))
 
 
 LOT_MARKER = r"(?i)lot\s*([0-9]+)\s*:"

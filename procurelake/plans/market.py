@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from procurelake.functions.codes import cpv_code, not_deleted
 from procurelake.functions.text import norm_supplier
+from procurelake.operators.children import first_buyer
 from procurelake.operators.components import connected_components
 from procurelake.operators.numbering import top_n_within_groups
 from procurelake.operators.windowing import ts
@@ -105,6 +106,38 @@ def supplier_call_matches(tender: DataFrame, awards: DataFrame, cpvs: DataFrame,
     return ranked.select("supplier", F.col("rank").cast("int").alias("rank"), "posting_id", "n_same_country", "n_similar", "notice_deadline")
 
 
+DURATION = r"(?i)^\s*([0-9]+)\s*(day|week|month|year)s?\s*$"
+
+
+def end_date(start, duration):
+    """``start`` plus a duration such as '12 months', by the calendar; null for other texts and over 9,999 units."""
+    n = F.regexp_extract(duration, DURATION, 1).try_cast("int")
+    unit = F.lower(F.regexp_extract(duration, DURATION, 2))
+    added = (F.when(unit == "day", F.date_add(start, n)).when(unit == "week", F.date_add(start, 7 * n))
+             .when(unit == "month", F.add_months(start, n)).when(unit == "year", F.add_months(start, 12 * n)))
+    return F.when(n <= 9999, added)
+
+
+def contract_renewals(tender: DataFrame, customers: DataFrame, lots: DataFrame, awards: DataFrame, as_of="2024-07-01",
+                      until="2025-07-01") -> DataFrame:
+    """Awarded lots whose contract ends from ``as_of`` to before ``until``, with buyer, winners and value."""
+    notices = tender.filter(F.col("notice_type") == AWARD_TYPE).select("posting_id", F.col("contract_duration").alias("notice_duration"))
+    start = F.coalesce("contract_start_date", "lot_award_date").cast("date")
+    ending = (lots.filter("lot_id is not null").join(notices, "posting_id")
+              .select("posting_id", "lot_id", end_date(start, F.coalesce("contract_duration", "notice_duration")).alias("end_date"))
+              .filter((F.col("end_date") >= F.lit(as_of).cast("date")) & (F.col("end_date") < F.lit(until).cast("date"))).distinct())
+    won = (apportion_awards(awards).withColumn("supplier", norm_supplier("bidder_name"))
+           .filter("supplier != '' and not contains(supplier, 'cancel')").groupBy("posting_id", "lot_id")
+           .agg(F.sort_array(F.collect_set("supplier")).alias("winners"), F.sum("share").alias("value")))
+    buyer = first_buyer(customers).select("posting_id", F.col("org_name").alias("buyer"))
+    return ending.join(won, ["posting_id", "lot_id"]).join(buyer, "posting_id", "left").select(
+        "posting_id", "lot_id", "end_date", "buyer", "winners", "value")
+
+
+def contract_renewals_job(spark: SparkSession, root: str) -> DataFrame:
+    return contract_renewals(*(read_table(spark, root, t) for t in ("tender", "customer_details", "lot_details", "award_details")))
+
+
 def procurement_status_job(spark: SparkSession, root: str) -> DataFrame:
     return procurement_status(read_table(spark, root, "tender"), read_table(spark, root, "award_details"))
 
@@ -150,3 +183,21 @@ SELECT supplier, CAST(rank AS INTEGER) AS rank, posting_id, n_same_country, n_si
 FROM (SELECT *, row_number() OVER (PARTITION BY supplier ORDER BY n_same_country DESC, n_similar DESC, notice_deadline, posting_id) AS rank FROM rated)
 WHERE rank <= 10
 """
+
+CONTRACT_RENEWALS_SQL = r"""
+WITH fb AS (SELECT posting_id, org_name AS buyer FROM (
+              SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY pos, created_time, org_name) AS k FROM customer_details) WHERE k = 1),
+s AS (SELECT posting_id, lot_id, regexp_replace(trim(lower(bidder_name)), '\s+', ' ', 'g') AS supplier,
+             grossawardvaluelc / CASE WHEN winner_group_name IS NOT NULL AND lot_id IS NOT NULL
+               THEN count(*) OVER (PARTITION BY posting_id, lot_id, winner_group_name) ELSE 1 END AS share FROM award_details),
+won AS (SELECT posting_id, lot_id, list_sort(list(DISTINCT supplier)) AS winners, sum(share) AS value FROM s
+        WHERE supplier <> '' AND NOT contains(supplier, 'cancel') GROUP BY 1, 2),
+c AS (SELECT posting_id, lot_id, CAST(coalesce(contract_start_date, lot_award_date) AS DATE) AS start,
+             regexp_extract(lower(coalesce(l.contract_duration, t.contract_duration)), '^\s*([0-9]+)\s*(day|week|month|year)s?\s*$', ['n', 'unit']) AS d
+      FROM lot_details l JOIN tender t USING (posting_id) WHERE notice_type = 7 AND lot_id IS NOT NULL),
+e AS (SELECT DISTINCT posting_id, lot_id, CAST(start + CASE d.unit WHEN 'day' THEN to_days(CAST(d.n AS INTEGER)) WHEN 'week' THEN to_days(7 * CAST(d.n AS INTEGER))
+               WHEN 'month' THEN to_months(CAST(d.n AS INTEGER)) ELSE to_months(12 * CAST(d.n AS INTEGER)) END AS DATE) AS end_date
+      FROM c WHERE d.n <> '')
+SELECT posting_id, lot_id, end_date, buyer, winners, value FROM e JOIN won USING (posting_id, lot_id) LEFT JOIN fb USING (posting_id)
+WHERE end_date >= DATE '2024-07-01' AND end_date < DATE '2025-07-01'
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The thirteen store tables keyed by posting_id (lot children also by lot_id).
@@ -28,6 +29,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A store table, or None where the store does not have it."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_store(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
     """A store table, optionally restricted to the declared columns that exist."""
     df = read_table(spark, root, name)
