@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -71,3 +72,21 @@ def test_main_text_keeps_short_sections_of_long_pages():
     assert marked.endswith("for a while. Last The closing section, in short. It ends, here.")
     plain = html_text.main_text(f"<body>{menu}<div>{parts}</div></body>")
     assert plain == marked.removeprefix("Title ")
+
+
+def test_bad_markup_is_read_in_time():
+    """Made-up pages of a megabyte whose elements, quotes or comments never end."""
+    for piece in ("<div>x", "<div></p>x", "<tr><div>x", '<p a="> "', "<p a=\"'>x", "<script", "<!-- x"):
+        begun = time.monotonic()
+        html_text.main_text(piece * (1_000_000 // len(piece)))
+        assert time.monotonic() - begun < 60, piece
+
+
+def test_pages_of_a_table(spark):
+    page = "<body><nav>Menu, here.</nav><article><p>One, two.</p><p>Three.</p></article></body>"
+    rows = [(1, page, "kept"), (1, page, "kept"), (2, None, None), (3, "", "x")]
+    table = spark.createDataFrame(rows, "page_id long, html string, note string")
+    found = html_text.extract_text(table)
+    assert found.columns == ["page_id", "note", "text"]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "kept", "One, two. Three."), (1, "kept", "One, two. Three."), (2, None, ""), (3, "x", "")]
+    assert html_text.extract_text(table.filter("page_id > 9")).count() == 0
