@@ -76,6 +76,26 @@ def ordinary_words(docs: DataFrame, text_column: str = "text", sample_rows: int
                         F.lit(False).alias("secret"))
 
 
+def ordinary_forms(words: DataFrame, numbers: int = 5000) -> DataFrame:
+    """``(value, secret)`` rows of ordinary strings that are no words: parts of paths and names, dates and numbers.
+
+    Most words stand between separators, as in a path.  ``numbers`` dates and as many numbers of 6 to 16 digits are made
+    by rule, so that digits and separators are as ordinary as letters.
+    """
+    separator = F.coalesce(F.get(F.array(*map(F.lit, "/-_")), F.pmod(F.xxhash64("value"), F.lit(4)).cast("int")), F.lit(""))
+    parts = words.select(F.concat(separator, "value", separator).alias("value"), "secret")
+    day = F.date_add(F.lit("1990-01-01").cast("date"), (3 * F.col("id")).cast("int"))
+    digits = F.lpad(F.abs(F.xxhash64("id") % 10**15).cast("string"), 16, "7")
+    made = F.array(F.date_format(day, "yyyy-MM-dd_"), F.date_format(day, "/yyyy/MM/dd/"), F.left(digits, (6 + F.col("id") % 11).cast("int")),
+                   F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", "$1-"))
+    return parts.unionByName(words.sparkSession.range(numbers).select(F.explode(made).alias("value"), F.lit(False).alias("secret")))
+
+
+def random_forms(spark: SparkSession, numbers: int = 2000) -> DataFrame:
+    """``(value, secret)`` rows of random strings in base 64, made by rule, as few known secrets have its signs."""
+    return spark.range(numbers).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("value"), F.lit(True).alias("secret"))
+
+
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs from ``(value, secret)`` samples, at ``128 * first + second``.
 
@@ -106,14 +126,14 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                  least_odds: float = LEAST_ODDS) -> DataFrame:
     """``(doc_id, row_hash, kind, start, end)`` of every secret: pattern matches and random-looking tokens.
 
-    The random model learns from the values that the patterns find, the other from words of
-    the same texts.  Null and empty texts have no secrets; rows that repeat an id and a text
+    The random model learns from the values that the patterns find and from random strings, the
+    other from words of the same texts and from forms such as paths, dates and numbers.  Null and empty texts have no secrets; rows that repeat an id and a text
     are searched once.
     """
     found = cut_lineage(candidates(docs, id_column, text_column))
     known = found.filter(F.col("kind") != RANDOM).select("value", F.lit(True).alias("secret"))
     ordinary = ordinary_words(docs, text_column).join(known.select("value").distinct(), "value", "left_anti")
-    ratios = train(known.unionByName(ordinary))
+    ratios = train(known.unionByName(random_forms(docs.sparkSession)).unionByName(ordinary_forms(ordinary)))
     table = f"cast(split('{','.join(f'{x:g}' for x in ratios)}', ',') as array<double>)"
     odds = F.expr(f"""aggregate(sequence(1, length(value) - 1), 0D,
         (sum, i) -> sum + {table}[128 * ascii(substr(value, i, 1)) + ascii(substr(value, i + 1, 1))])""")

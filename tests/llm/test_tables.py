@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurelake.llm import (ann, bpe, decontamination, language, line_chunks, repeated_bytes, secrets, simhash, warc_audit)
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, hash string, core string"
 RNG = random.Random(3)
@@ -114,6 +115,23 @@ def test_secrets_are_found_and_words_are_not(spark):
     assert found[101].spans == found[102].spans == found[103].spans == ""
 
 
+def test_ordinary_paths_dates_and_numbers_are_no_secrets(spark):
+    # Strings and credentials made up for this test.
+    rng = random.Random(4)
+    ordinary = ["src/main/java/com/example", "2024-03-01_backup_daily", "1234567890123456", "0000-0002-1825-0097", "2023/11/05/photos/holiday",
+                "MAX_RETRY_COUNT_DEFAULT", "usr/local/share/applications"]
+    made = ["".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz0123456789", k=24)) for _ in range(60)]
+    rows = [(-1 - k, f"see {x} there") for k, x in enumerate(made)] + [(-101 - k, f"see {x} there") for k, x in enumerate(ordinary)]
+    documents = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text")
+    table = documents.unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r.doc_id for r in secrets.find_secrets(table).filter("kind = 'random'").collect()}
+    assert found == {-1 - k for k in range(len(made))}
+
+
+def test_tables_without_rows_have_no_secrets(spark):
+    assert secrets.secrets_by_document(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_languages_are_learned_and_texts_without_letters_are_unknown(spark, none):
     # Two invented languages of one family and one of another.
     letters = {"en": "theandogr", "de": "schüngeri", "fr": "éauxlesou"}
