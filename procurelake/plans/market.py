@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelake.functions.codes import cpv_code, not_deleted
@@ -12,12 +12,15 @@ from procurelake.operators.components import connected_components
 from procurelake.operators.numbering import top_n_within_groups
 from procurelake.operators.windowing import ts
 from procurelake.plans.notices import apportion_awards
+from procurelake.session import cut_lineage
 from procurelake.sources.store import read_table
 
 AS_OF = "2024-07-01 00:00:00"
 CALL_TYPES = (4, 5, 6, 8)
 AWARD_TYPE = 7
 CPV_LEVELS = (2, 3, 4, 5)
+#: Tasks that may share the suppliers of one CPV group.
+SUPPLIER_PARTS = 16
 
 
 def _awarded(awards: DataFrame) -> DataFrame:
@@ -69,40 +72,71 @@ def cpv_market(tender: DataFrame, cpvs: DataFrame, awards: DataFrame) -> DataFra
                  F.sum("awarded").alias("awarded")))
 
 
+def _by_group(sets: DataFrame) -> DataFrame:
+    """A row for each of a set's ``groups``, with those that stand before it."""
+    return sets.select("*", F.posexplode("groups").alias("_at", "group")).withColumn("earlier", F.slice("groups", 1, F.col("_at"))).drop("_at", "groups")
+
+
+def _alike(wins: DataFrame, calls: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs of wins and classes of calls with a group in common, each pair once: at the first such group.
+
+    Few rows may have very many pairs, so they are dealt over a fixed number of tasks, whatever their size.
+    """
+    parts = int(wins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = wins.withColumn("part", F.pmod(F.xxhash64("supplier"), F.lit(SUPPLIER_PARTS))).repartition(parts, *keys, "part")
+    met = calls.withColumnRenamed("earlier", "_earlier").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SUPPLIER_PARTS - 1).cast("long"))))
+    return dealt.join(met.repartition(parts, *keys, "part"), [*keys, "part"]).filter(~F.arrays_overlap("earlier", "_earlier"))
+
+
+def _best_calls(rated: DataFrame, classes: DataFrame, top: int) -> DataFrame:
+    """The calls of each supplier's first ``top`` classes, which hold its first ``top`` calls."""
+    order = [F.desc("n_same_country"), F.desc("n_similar"), "notice_deadline", "class"]
+    dated = rated.join(classes.select("class", F.col("calls")[0]["notice_deadline"].alias("notice_deadline")), "class")
+    kept = top_n_within_groups(dated, ["supplier"], order, top, salt_cols=["class"]).drop("notice_deadline", "rank")
+    return kept.join(classes.select("class", "calls"), "class").select("supplier", "n_same_country", "n_similar", F.inline("calls"))
+
+
 def supplier_call_matches(tender: DataFrame, awards: DataFrame, cpvs: DataFrame, as_of=AS_OF, top: int = 10) -> DataFrame:
     """For each supplier the open calls most like the contracts it has won.
 
     A won contract is like a call if they share a CPV group.  Calls with the same groups and country are alike
-    to every supplier, so suppliers are compared with such classes, never with single calls, and
-    only a class's ``top`` calls, by deadline, can be among a supplier's.
+    to every supplier, so suppliers are compared with such classes, named by their first call.  Calls from a country
+    where the supplier won something like them come first, so only suppliers with fewer than ``top`` of
+    those are compared with the calls of all countries.
     """
     groups = (cpvs.select("posting_id", F.left(cpv_code("cpv_code"), F.lit(3)).alias("group")).filter("`group` is not null")
               .groupBy("posting_id").agg(F.sort_array(F.collect_set("group")).alias("groups")))
-    notices = tender.select("posting_id", "performance_country", "notice_deadline", "notice_type", "is_published", "completed_steps") \
+    notices = tender.select("posting_id", F.col("performance_country").alias("country"), "notice_deadline", "notice_type", "is_published", "completed_steps") \
         .join(groups, "posting_id")
     calls = notices.filter(F.col("notice_type").isin(*CALL_TYPES) & F.col("is_published") & not_deleted() & (F.col("notice_deadline") >= ts(as_of)))
-    first = top_n_within_groups(calls.select("groups", "performance_country", "posting_id", "notice_deadline"), ["groups", "performance_country"],
-                                ["notice_deadline", "posting_id"], top, salt_cols=["posting_id"]).drop("rank")
-    classes = first.select("groups", F.col("performance_country").alias("country")).distinct()
-
-    won = (awards.select(norm_supplier("bidder_name").alias("supplier"), "posting_id").distinct()
-           .filter("supplier != '' and not contains(supplier, 'cancel')").join(groups, "posting_id")
-           .join(tender.select("posting_id", "performance_country"), "posting_id")
-           .groupBy("supplier", F.col("groups").alias("won_groups"), F.col("performance_country").alias("won_country")).agg(F.count("*").alias("n")))
-    # Which sets of groups have one in common; both sides are sets, not notices.
-    call_sets = classes.select("groups").distinct().withColumn("group", F.explode("groups"))
-    like = (won.select("won_groups").distinct().withColumn("group", F.explode("won_groups")).join(call_sets, "group")
-            .select("won_groups", "groups").distinct())
-    by_country = won.join(like, "won_groups").groupBy("supplier", "groups", "won_country").agg(F.sum("n").alias("n"))
-    similar = by_country.groupBy("supplier", "groups").agg(F.sum("n").alias("n_similar"))
-    same = by_country.withColumnsRenamed({"won_country": "country", "n": "n_same"})
-    rated = (similar.join(classes, "groups").join(same, ["supplier", "groups", "country"], "left")
-             .select("supplier", "groups", "country", F.coalesce("n_same", F.lit(0)).alias("n_same_country"), "n_similar"))
-    best = first.withColumnsRenamed({"groups": "call_groups", "performance_country": "call_country"})
-    matched = rated.join(best, (F.col("groups") == F.col("call_groups")) & F.col("country").eqNullSafe(F.col("call_country"))) \
-        .select("supplier", "posting_id", "n_same_country", "n_similar", "notice_deadline")
-    ranked = top_n_within_groups(matched, ["supplier"], [F.desc("n_same_country"), F.desc("n_similar"), "notice_deadline", "posting_id"],
-                                 top, salt_cols=["posting_id"])
+    first = cut_lineage(top_n_within_groups(calls.select("groups", "country", "posting_id", "notice_deadline"), ["groups", "country"],
+                                            ["notice_deadline", "posting_id"], top, salt_cols=["posting_id"]).drop("rank"))
+    won = cut_lineage(awards.select(norm_supplier("bidder_name").alias("supplier"), "posting_id").distinct()
+                      .filter("supplier != '' and not contains(supplier, 'cancel')").join(notices.select("posting_id", "groups", "country"), "posting_id")
+                      .groupBy("supplier", "groups", "country").agg(F.count("*").alias("n")))
+    wins = _by_group(won)
+
+    def classes(*keys: str) -> DataFrame:
+        listed = F.slice(F.sort_array(F.collect_list(F.struct("notice_deadline", "posting_id"))), 1, 2 * top)
+        return first.groupBy("groups", *keys).agg(listed.alias("calls")).withColumn("class", F.col("calls")[0]["posting_id"])
+
+    local = classes("country")
+    same = (_alike(wins, _by_group(local.select("class", "groups", "country")), ["group", "country"])
+            .groupBy("supplier", "class").agg(F.sum("n").alias("n_same_country")))
+    same = same.withColumn("_rank", F.rank().over(Window.partitionBy("supplier").orderBy(F.desc("n_same_country")))).filter(F.col("_rank") <= top).drop("_rank")
+    rated = (same.join(_by_group(local.select("class", "groups")).withColumnRenamed("earlier", "_earlier"), "class")
+             .join(wins.select("supplier", "group", "earlier", "n"), ["supplier", "group"]).filter(~F.arrays_overlap("earlier", "_earlier"))
+             .groupBy("supplier", "class", "n_same_country").agg(F.sum("n").alias("n_similar")))
+    order = [F.desc("n_same_country"), F.desc("n_similar"), "notice_deadline", "posting_id"]
+    found = cut_lineage(top_n_within_groups(_best_calls(rated, local, top), ["supplier"], order, top, salt_cols=["posting_id"]))
+
+    # The others have fewer than ``top`` calls so far, so twice as many of all countries leave enough new ones.
+    others = wins.join(found.filter(F.col("rank") == top), "supplier", "left_anti")
+    anywhere = classes()
+    similar = (_alike(others, _by_group(anywhere.select("class", "groups")), ["group"]).groupBy("supplier", "class")
+               .agg(F.sum("n").alias("n_similar")).withColumn("n_same_country", F.lit(0).cast("long")))
+    more = _best_calls(similar, anywhere, 2 * top).join(found, ["supplier", "posting_id"], "left_anti")
+    ranked = top_n_within_groups(found.drop("rank").unionByName(more), ["supplier"], order, top, salt_cols=["posting_id"])
     return ranked.select("supplier", F.col("rank").cast("int").alias("rank"), "posting_id", "n_same_country", "n_similar", "notice_deadline")
 
 
