@@ -4,8 +4,9 @@ A row is dropped when another row with the same (script_name, notice_no) was
 crawled earlier (or at the same time with a smaller position) at most
 ``horizon`` before it.  The nearest earlier row decides, so the batch form is a
 ``lag`` per key.  The streaming form keeps per key only the rows that the
-watermark has not passed yet and the last decided crawl time.  A timer of event time
-decides rows as soon as the watermark passes them, and drops the key once the horizon
+watermark has not passed yet and the last decided row.  Keys are dealt over a fixed number
+of buckets, each decided in one go, as most keys have a row or two.  A timer of event time
+decides rows as soon as the watermark passes them, and drops a key once the horizon
 has gone by.  When the input ends, closing rows with a far later time decide what is left.
 """
 
@@ -13,7 +14,9 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -26,6 +29,9 @@ HORIZON_DAYS = 7
 END = "2200-01-01 00:00:00"
 KEY = ["script_name", "notice_no"]
 OUT = ["script_name", "crawled_at", "position", "notice_no"]
+#: A stream that is resumed needs the number it began with.
+BUCKETS = 512
+STATE = pa.schema({"script_name": pa.string(), "crawled_at": pa.timestamp("us"), "position": pa.int64(), "notice_no": pa.string(), "kept": pa.bool_()})
 
 
 def dedupe_batch(listing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -43,29 +49,36 @@ def dedupe_batch(listing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
 
 
 def _decide(horizon: pd.Timedelta):
+    def packed(frame: pd.DataFrame) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, STATE) as writer:
+            writer.write_table(pa.Table.from_pandas(frame, STATE, preserve_index=False))
+        return sink.getvalue().to_pybytes()
+
     def fn(key, batches, state):
-        last, kept, pending = None, False, []
-        if state.exists:
-            last, kept, rows = state.get
-            last, pending = None if last is None else (pd.Timestamp(last[0]), last[1]), [(pd.Timestamp(t), p) for t, p in rows]
-        for pdf in batches:
-            pending += [(r.crawled_at, int(r.position)) for r in pdf.itertuples(index=False)]
+        # Of every (source, number): the last decided row, with ``kept``, and the rows that still wait, without.
+        held = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+        new = [pa.Table.from_pandas(pdf[OUT].assign(kept=None), STATE, preserve_index=False) for pdf in batches]
+        rows = pa.concat_tables(held + new).to_pandas()
         passed = pd.Timestamp(max(0, state.getCurrentWatermarkMs()), unit="ms")
-        due, waiting = [row for row in pending if row[0] <= passed], [row for row in pending if row[0] > passed]
-        out = []
-        for row in sorted(due):
-            # Rows with equal time and position are decided alike.
-            kept = kept if row == last else last is None or last[0] < row[0] - horizon
-            last = row
-            if kept:
-                out.append((key[0], row[0], row[1], key[1]))
-        if waiting or last is not None and last[0] + horizon > passed:
-            state.update((None if last is None else (last[0].to_pydatetime(), last[1]), kept, [(t.to_pydatetime(), p) for t, p in waiting]))
-            timer = min(waiting)[0] if waiting else last[0] + horizon
+        late = rows["crawled_at"] > passed
+        waiting, due = rows[late], rows[~late]
+        due = due.assign(new=due["kept"].isna()).sort_values([*KEY, "crawled_at", "position", "new"], ignore_index=True)
+        # Rows with equal time and position are decided alike.
+        first = ~due.duplicated([*KEY, "crawled_at", "position"])
+        times = due[first]
+        before = times.groupby(KEY, dropna=False)["crawled_at"].shift()
+        kept = np.where(times["new"], before.isna() | (before < times["crawled_at"] - horizon), times["kept"].eq(True))
+        due["kept"] = kept[first.cumsum() - 1]
+        last = due.drop_duplicates(KEY, keep="last")
+        last = last[last["crawled_at"] + horizon > passed]
+        if len(waiting) or len(last):
+            state.update((packed(pd.concat([last[[*OUT, "kept"]].astype({"kept": object}), waiting])),))
+            timer = min([*waiting["crawled_at"].nsmallest(1), *(last["crawled_at"].nsmallest(1) + horizon)])
             state.setTimeoutTimestamp(int(timer.timestamp() * 1000) + 1)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(out, columns=OUT)
+        yield due.loc[due["new"] & due["kept"], OUT]
     return fn
 
 
@@ -80,9 +93,9 @@ def dedupe_stream(stream: DataFrame, horizon_days: int = HORIZON_DAYS, lateness:
         .withWatermark("crawled_at", lateness)
     timed = timed.filter(F.col("crawled_at") < F.lit(END).cast("timestamp"))
     numbered = timed.filter(F.col("notice_no").isNotNull()).select(*OUT)
-    decided = numbered.groupBy(*KEY).applyInPandasWithState(
+    decided = numbered.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS))).groupBy("bucket").applyInPandasWithState(
         _decide(horizon), outputStructType="script_name string, crawled_at timestamp, position long, notice_no string",
-        stateStructType="last struct<t:timestamp, p:long>, kept boolean, pending array<struct<t:timestamp, p:long>>",
+        stateStructType="rows binary",
         outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
     unnumbered = timed.filter(F.col("notice_no").isNull()).select(*OUT)
     return decided.unionByName(unnumbered)

@@ -68,3 +68,16 @@ def test_dedupe_stream_order_does_not_matter(spark, tmp_path):
     got = {(r.script_name, r.position) for r in spark.read.parquet(out).collect()}
     assert ("xx_a", 1) in got and ("xx_a", 3) in got and ("xx_a", 4) in got
     assert ("xx_a", 2) not in got
+
+
+def test_dedupe_stream_decides_many_keys_at_once(spark, tmp_path):
+    # Made-up rows of 2,000 notices; a state of its own for each would need as many calls of Python.
+    rows = spark.range(4000).selectExpr("'xx_a' AS script_name", "timestamp_ntz'2024-03-01' + make_dt_interval(id DIV 2000) AS crawled_at",
+                                        "id AS position", "cast(id % 2000 AS string) AS notice_no")
+    source, out = str(tmp_path / "rows"), str(tmp_path / "out")
+    rows.write.parquet(source)
+    query = (dedupe.dedupe_stream(spark.readStream.schema(rows.schema).parquet(source)).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(states) <= dedupe.BUCKETS
